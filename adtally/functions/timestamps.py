@@ -77,17 +77,43 @@ _CANONICAL_FORMAT = "'\u0001'yyyy-[MM-dd][DDD]'T'HH:mm:ss[.SSSSSSSSS][XXX][VV]"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_instant(text: Column) -> Column:
-    """UTC instant (TIMESTAMP) of ``text``; null for null or unaccepted text.
+# The common ISO shape: date, optionally T and a full time with an optional
+# fraction and an optional Z or +HH:mm offset. Most rows have it and take a fast
+# path of substring arithmetic; only the other forms pay for the rewrite chain.
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?)?$"
 
-    Use :func:`instant_or_fail` where unaccepted text must stop the job.
+def _iso_instant(text: Column) -> Column:
+    """Instant of text already known to have the ISO shape, by Spark's native cast.
+
+    The cast reads the zone itself; text without one is given an explicit ``Z`` (a
+    bare date also ``T00:00:00``), so the session time zone never applies.
     """
+    n = F.length(text)
+    has_zone = (F.substring(text, -1, 1) == "Z") | ((n >= 25) & F.substring(text, -6, 1).isin("+", "-"))
+    explicit = (
+        F.when(n == 10, F.concat(text, F.lit("T00:00:00Z")))
+        .when(has_zone, text)
+        .otherwise(F.concat(text, F.lit("Z")))
+    )
+    return explicit.try_cast("timestamp")
+
+
+def _general_instant(text: Column) -> Column:
+    """Instant of any accepted text: rewrite to canonical form, then one strict parse."""
     canonical = F.regexp_replace(text, INSTANT_PATTERN, _CANONICAL)
     for pattern, replacement in _REWRITES:
         canonical = F.regexp_replace(canonical, pattern, replacement)
     return F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
 
 
+def parse_instant(text: Column) -> Column:
+    """UTC instant (TIMESTAMP) of ``text``; null for null or unaccepted text.
+
+    Use :func:`instant_or_fail` where unaccepted text must stop the job.
+    """
+    return F.when(text.rlike(ISO_PATTERN), _iso_instant(text)).otherwise(_general_instant(text))
+
+
 def instant_or_fail(text: Column, what: str = "publication instant") -> Column:
     """Like :func:`parse_instant`, but a non-null text that does not parse fails the job."""
     failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text)).cast("timestamp")
