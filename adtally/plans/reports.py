@@ -54,6 +54,13 @@ def ad_revenue_components(ads: DataFrame, placements: DataFrame) -> DataFrame:
     return with_revenue(join_ad_prices(prices, totals))
 
 
+def ad_revenue_from_totals(ads: DataFrame, totals: DataFrame) -> DataFrame:
+    """The revenue report from per-ad impression totals already kept elsewhere (one row per ad)."""
+    prices = ad_price_per_key(ads.select("adId", "adPrice"))
+    revenue = with_revenue(join_ad_prices(prices, totals)).select("adId", "revenue")
+    return order_by_key(round_measure(revenue, "revenue"), "adId")
+
+
 def ad_revenue(ads: DataFrame, placements: DataFrame) -> DataFrame:
     """Revenue of every ad key found in ``ads`` (with a price) or in placements, by key bytes.
 
