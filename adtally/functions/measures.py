@@ -15,11 +15,12 @@ def round_half_up(value: Column, scale: int = 1) -> Column:
     The double is read through its decimal text, so 0.25 gives 0.3 and 3456.05
     gives 3456.1 although the nearest binary value lies just below the tie, while
     3.4499999999999997 still gives 3.4. Past 1e15 a double carries no digit below
-    the first decimal, so it is returned as it is. A negative zero becomes 0.0.
+    the first decimal, so it is returned as it is. Adding 0.0 turns a negative
+    zero into 0.0.
     """
     exact = value.cast("string").cast("decimal(38,18)")
     rounded = F.when(F.abs(value) < F.lit(1e15), F.round(exact, scale).cast("double")).otherwise(value)
-    return F.when(rounded == 0, F.lit(0.0)).otherwise(rounded)
+    return rounded + F.lit(0.0)
 
 
 def measure_text(value: Column, scale: int = 1) -> Column:
