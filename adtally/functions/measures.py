@@ -35,19 +35,14 @@ def measure_text(value: Column, scale: int = 1) -> Column:
 def long_or_fail(text: Column, what: str) -> Column:
     """Text as a 64-bit integer; any non-null text that is not one fails the job."""
     number = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-    return F.when(
-        text.isNotNull() & number.isNull(),
-        F.raise_error(F.concat(F.lit(f"bad {what}: "), text)).cast("bigint"),
-    ).otherwise(number)
+    failure = F.raise_error(F.concat(F.lit(f"bad {what}: "), text)).cast("bigint")
+    return F.coalesce(number, F.when(text.isNotNull(), failure))
 
 
 def double_or_fail(text: Column, what: str) -> Column:
     """Text as a double (``200``, ``2.5``, ``2.51``); text that is not a number fails the job."""
-    number = text.try_cast("double")
-    return F.when(
-        text.isNotNull() & number.isNull(),
-        F.raise_error(F.concat(F.lit(f"bad {what}: "), text)).cast("double"),
-    ).otherwise(number)
+    failure = F.raise_error(F.concat(F.lit(f"bad {what}: "), text)).cast("double")
+    return F.coalesce(text.try_cast("double"), F.when(text.isNotNull(), failure))
 
 
 def is_valid_long(text: Column) -> Column:

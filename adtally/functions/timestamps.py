@@ -78,22 +78,30 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 # The common ISO shape: date, optionally T and a full time with an optional
-# fraction and an optional Z or +HH:mm offset. Most rows have it and take a fast
-# path of substring arithmetic; only the other forms pay for the rewrite chain.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?)?$"
+# fraction and an optional Z, +HH:mm or +HHmm offset (which may be followed by a
+# region, ignored since the offset decides). Most rows have it and take a fast
+# path through Spark's native cast; only the other forms pay for the rewrite chain.
+ISO_PATTERN = (
+    r"^\d{4}-\d{2}-\d{2}(?:T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?"
+    r"(?:(?:Z|[+-]\d{2}:?\d{2})(?:\[[A-Za-z][A-Za-z0-9_+\-]*(?:/[A-Za-z0-9_+\-]+)*\])?)?)?$"
+)
 
 def _iso_instant(text: Column) -> Column:
     """Instant of text already known to have the ISO shape, by Spark's native cast.
 
-    The cast reads the zone itself; text without one is given an explicit ``Z`` (a
-    bare date also ``T00:00:00``), so the session time zone never applies.
+    The cast reads the offset itself; a region after an offset is cut off, text
+    without a zone is given an explicit ``Z`` (a bare date also ``T00:00:00``), so
+    the session time zone never applies.
     """
-    n = F.length(text)
-    has_zone = (F.substring(text, -1, 1) == "Z") | ((n >= 25) & F.substring(text, -6, 1).isin("+", "-"))
+    body = F.substring_index(text, "[", 1)
+    n = F.length(body)
+    has_zone = (F.substring(body, -1, 1) == "Z") | (
+        (n >= 24) & (F.substring(body, -5, 1).isin("+", "-") | F.substring(body, -6, 1).isin("+", "-"))
+    )
     explicit = (
-        F.when(n == 10, F.concat(text, F.lit("T00:00:00Z")))
-        .when(has_zone, text)
-        .otherwise(F.concat(text, F.lit("Z")))
+        F.when(n == 10, F.concat(body, F.lit("T00:00:00Z")))
+        .when(has_zone, body)
+        .otherwise(F.concat(body, F.lit("Z")))
     )
     return explicit.try_cast("timestamp")
 

@@ -115,8 +115,8 @@ def daily_published_counts(placements: DataFrame) -> DataFrame:
     """Placements per UTC publication day over the whole table; null dates are skipped."""
     instant = instant_or_fail(F.col("publishedDate"))
     return (
-        placements.select(utc_day(instant).alias("day"))
-        .where(F.col("day").isNotNull())
+        placements.where(F.col("publishedDate").isNotNull())
+        .select(utc_day(instant).alias("day"))
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("placements"))
     )

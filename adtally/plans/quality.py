@@ -45,11 +45,8 @@ def invalid_placement_values(landing: DataFrame) -> DataFrame:
     kept = lines.select("file_name", "line_no", "line", fields.alias("fields")).where(
         F.size("fields") >= len(PLACEMENTS_LAYOUT)
     )
-    date_ok = parse_instant(F.get(F.col("fields"), 2)).isNotNull()
-    count_ok = is_valid_long(F.get(F.col("fields"), 3))
-    reason = (
-        F.when(~date_ok & ~count_ok, F.lit("both"))
-        .when(~date_ok, F.lit("date"))
-        .when(~count_ok, F.lit("impressions"))
-    )
+    bad_date = parse_instant(F.get(F.col("fields"), 2)).isNull().cast("int")
+    bad_count = (~is_valid_long(F.get(F.col("fields"), 3))).cast("int")
+    # each check appears once: the reason is looked up from the two flags
+    reason = F.element_at(F.array(F.lit(None).cast("string"), F.lit("date"), F.lit("impressions"), F.lit("both")), bad_date + bad_count * 2 + 1)
     return kept.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
