@@ -46,7 +46,25 @@ def _batch_writer(state_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Per-key state grows with the number of ads or sites; the default provider holds
+    it all in executor memory. The provider in use is recorded in the checkpoint,
+    so a restarted query keeps the one it started with.
+    """
+    current = spark.conf.get(_STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _start(totals: DataFrame, state_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    _disk_backed_state(totals.sparkSession)
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(state_path))
