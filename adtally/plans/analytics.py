@@ -234,3 +234,75 @@ UNION ALL
 SELECT 'site' AS kind, siteId AS key_value, count(DISTINCT siteName) AS distinct_values, count(*) AS row_count
 FROM sites GROUP BY siteId HAVING count(DISTINCT siteName) > 1
 """
+
+
+def daily_revenue(ads: DataFrame, placements: DataFrame) -> DataFrame:
+    """Revenue per UTC publication day: for each ad published that day, price × impressions.
+
+    Placements are summed per (day, ad) first, so the price join sees one row per
+    pair; an ad's price is its largest non-null price, else 0. Null dates and null
+    ad keys are skipped; unparseable dates fail the job.
+    """
+    instant = instant_or_fail(F.col("publishedDate"))
+    pairs = (
+        placements.where(F.col("publishedDate").isNotNull() & F.col("adId").isNotNull())
+        .select(utc_day(instant).alias("day"), "adId", "impressions")
+        .groupBy("day", "adId")
+        .agg(exact_sum(F.col("impressions"), "impressions").alias("impressions"))
+    )
+    prices = ad_price_per_key(ads.select("adId", "adPrice"))
+    priced = pairs.join(prices, "adId", "left").select(
+        "day", (F.coalesce("adPrice", F.lit(0.0)) * F.col("impressions")).alias("revenue")
+    )
+    return priced.groupBy("day").agg(exact_double_sum(F.col("revenue")).alias("revenue"))
+
+
+def top_sites_by_impressions(sites: DataFrame, placements: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` sites by total impressions, with name and placement count, ranked.
+
+    Ties are broken by site key bytes. Only the per-site totals (one row per site)
+    reach the final ranking, which keeps ``top`` rows per task before merging.
+    """
+    stats = site_impression_stats(placements.select("siteId", "impressions"))
+    names = sites.where(F.col("siteName").isNotNull()).groupBy("siteId").agg(F.max("siteName").alias("siteName"))
+    ranked = stats.join(names, "siteId", "left").orderBy(F.col("impressions").desc(), F.col("siteId")).limit(top)
+    return ranked.select(
+        "siteId", F.coalesce("siteName", F.lit("")).alias("siteName"), "placements", "impressions"
+    )
+
+
+def ad_site_reach(placements: DataFrame) -> DataFrame:
+    """Per ad: the number of distinct sites it was shown on and its number of placements.
+
+    Rows are first collapsed to one per (ad, site) map-side, so an ad shown
+    everywhere reaches the second step as one row per site.
+    """
+    per_pair = (
+        placements.where(F.col("adId").isNotNull() & F.col("siteId").isNotNull())
+        .groupBy("adId", "siteId")
+        .agg(F.count(F.lit(1)).alias("placements"))
+    )
+    return per_pair.groupBy("adId").agg(F.count(F.lit(1)).alias("sites"), F.sum("placements").alias("placements"))
+
+
+DAILY_REVENUE_SQL = f"""
+WITH prices AS (SELECT adId, max(adPrice) AS p FROM ads WHERE adPrice IS NOT NULL GROUP BY adId),
+     pairs AS (SELECT CAST({instant_sql('publishedDate')} AS DATE) AS day, adId, sum(coalesce(impressions, 0)) AS n
+               FROM siteads WHERE publishedDate IS NOT NULL AND adId IS NOT NULL GROUP BY 1, 2)
+SELECT day, sum(coalesce(p, 0.0) * n) AS revenue
+FROM pairs LEFT JOIN prices ON pairs.adId = prices.adId GROUP BY day
+"""
+
+TOP_SITES_BY_IMPRESSIONS_SQL = """
+WITH stats AS (SELECT siteId, count(*) AS placements, sum(coalesce(impressions, 0)) AS impressions
+               FROM siteads WHERE siteId IS NOT NULL GROUP BY siteId),
+     names AS (SELECT siteId, max(siteName COLLATE "binary") AS nm FROM sites WHERE siteName IS NOT NULL GROUP BY siteId)
+SELECT stats.siteId, coalesce(nm, '') AS siteName, placements, impressions
+FROM stats LEFT JOIN names ON stats.siteId = names.siteId
+ORDER BY impressions DESC, stats.siteId COLLATE "binary" LIMIT 10
+"""
+
+AD_SITE_REACH_SQL = """
+SELECT adId, count(DISTINCT siteId) AS sites, count(*) AS placements
+FROM siteads WHERE adId IS NOT NULL AND siteId IS NOT NULL GROUP BY adId
+"""

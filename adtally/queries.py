@@ -138,6 +138,18 @@ def conflicting_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.conflicting_dimension_keys(read_ads(spark, folder), read_sites(spark, folder))
 
 
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue(read_ads(spark, folder), read_placements(spark, folder))
+
+
+def top_sites_by_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_sites_by_impressions(read_sites(spark, folder), read_placements(spark, folder))
+
+
+def ad_site_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ad_site_reach(read_placements(spark, folder))
+
+
 # Data-quality listings over the landing lines.
 
 def rejected_ad_lines(spark: SparkSession, folder: str) -> DataFrame:

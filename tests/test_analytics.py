@@ -186,3 +186,37 @@ def test_order_by_key_is_byte_order(spark):
     df = spark.createDataFrame([(k, k) for k in keys], SITES_DDL)
     got = [r[0] for r in derived.order_by_key(df.repartition(3), "siteId").collect()]
     assert got == sorted(keys, key=lambda k: k.encode("utf-8"))
+
+
+def test_daily_revenue_top_sites_and_reach(data):
+    (ads, ads_df), (sites, sites_df), (placements, placements_df) = data
+    instant, prices = dict(DATES), _prices(ads)
+    per_day = defaultdict(float)
+    pairs = defaultdict(int)
+    for ad, _, text, imp in placements:
+        if text is not None and ad is not None:
+            pairs[(instant[text].date(), ad)] += imp or 0
+    for (day, ad), n in pairs.items():
+        per_day[day] += prices.get(ad, 0.0) * n
+    got = dict(analytics.daily_revenue(ads_df, placements_df).collect())
+    assert got.keys() == per_day.keys()
+    for day, value in per_day.items():
+        assert got[day] == pytest.approx(value, rel=1e-12)
+
+    count, total = _totals(placements, 1)
+    names = {}
+    for key, name in sites:
+        if name is not None:
+            names[key] = max(names.get(key, name), name)
+    ranked = sorted(count, key=lambda k: (-total[k], k.encode("utf-8")))[:2]
+    got = [tuple(r) for r in analytics.top_sites_by_impressions(sites_df, placements_df, top=2).collect()]
+    assert got == [(k, names.get(k, ""), count[k], total[k]) for k in ranked]
+
+    reach = defaultdict(set)
+    placed = defaultdict(int)
+    for ad, site, _, _ in placements:
+        if ad is not None and site is not None:
+            reach[ad].add(site)
+            placed[ad] += 1
+    got = {r[0]: (r[1], r[2]) for r in analytics.ad_site_reach(placements_df).collect()}
+    assert got == {ad: (len(s), placed[ad]) for ad, s in reach.items()}
