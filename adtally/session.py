@@ -13,21 +13,36 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are designed for, on a cluster as locally.
+# * Joins are broadcast only from sizes measured at run time by adaptive
+#   execution, never from plan-time estimates of compressed file sizes: the
+#   dimension tables grow with the data.
+# * Adaptive execution coalesces small shuffle partitions and splits skewed ones.
+# * UTC and ANSI mode: instants and casts behave the same on every machine.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
+}
+
+
 def local_session(cores: int | str = "*", partitions: int = 8, app: str = "adtally") -> SparkSession:
-    """A local session configured like the cluster jobs expect (AQE on, UTC, ANSI, no UI)."""
-    return (
+    """A local session with :data:`RECOMMENDED_CONF`, no UI and no console progress bar."""
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.ansi.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
