@@ -2,11 +2,13 @@
 
 Placement files land in ``arrived=YYYY-MM-DD`` folders, one day at a time. For
 each new day the day's kept placement lines are summed per ad and added to the
-stored totals (existing ads add up, new ads are inserted); the result is written
-as a new snapshot ``totals/day=<day>``, read back from storage by the next day so
-lineage never grows. A ledger table records each merged day after its snapshot
-has committed, so a restart skips days already merged and redoes a day whose
-merge was interrupted — never counting a day twice.
+stored totals (existing ads add up, new ads are inserted). The new totals are
+written to one of two snapshot slots, ``totals/slot=0`` and ``totals/slot=1``,
+alternating, so the previous totals stay intact while the new ones are written
+and storage holds at most two copies. Each day reads the previous totals back from
+storage, so lineage never grows. A ledger table records each merged day and its
+slot after the snapshot has committed, so a restart skips days already merged and
+redoes a day whose merge was interrupted — never counting a day twice.
 
 The revenue report is then read from the latest snapshot and the current ad
 files, with the same rules as the file-based revenue job.
@@ -27,19 +29,24 @@ def _ledger_path(state_root: str) -> str:
     return f"{state_root}/ledger"
 
 
-def _snapshot_path(state_root: str, day: str) -> str:
-    return f"{state_root}/totals/day={day}"
+def _snapshot_path(state_root: str, slot: int) -> str:
+    return f"{state_root}/totals/slot={slot}"
 
 
-def merged_days(spark: SparkSession, state_root: str) -> list[str]:
-    """Days already merged, in order (read from the ledger table)."""
+def _ledger(spark: SparkSession, state_root: str) -> list[tuple[str, int]]:
+    """(day, slot) of every merged day, in day order."""
     try:
         ledger = spark.read.parquet(_ledger_path(state_root))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
         raise
-    return sorted(r[0] for r in ledger.select("day").distinct().collect())
+    return sorted((r[0], r[1]) for r in ledger.select("day", "slot").distinct().collect())
+
+
+def merged_days(spark: SparkSession, state_root: str) -> list[str]:
+    """Days already merged, in order (read from the ledger table)."""
+    return [day for day, _ in _ledger(spark, state_root)]
 
 
 def _add_totals(previous: DataFrame, day_totals: DataFrame) -> DataFrame:
@@ -60,33 +67,48 @@ def day_impressions(spark: SparkSession, day_path: str) -> DataFrame:
     return impressions_by_ad(typed)
 
 
-def merge_day(spark: SparkSession, placements_root: str, day: str, state_root: str) -> bool:
-    """Merge the files of ``arrived=<day>`` into the stored totals; False if already merged."""
-    done = merged_days(spark, state_root)
-    if day in done:
-        return False
-    if done and day < done[-1]:
-        raise ValueError(f"day {day} arrived after later day {done[-1]} was merged")
+def _merge(spark: SparkSession, placements_root: str, day: str, state_root: str, done: list[tuple[str, int]]) -> int:
+    """Merge one day after the days in ``done``; returns the slot written."""
+    if done and day < done[-1][0]:
+        raise ValueError(f"day {day} arrived after later day {done[-1][0]} was merged")
     today = day_impressions(spark, f"{placements_root}/arrived={day}")
     if done:
-        previous = spark.read.parquet(_snapshot_path(state_root, done[-1]))
+        previous = spark.read.parquet(_snapshot_path(state_root, done[-1][1]))
+        slot = 1 - done[-1][1]
     else:
         previous = spark.createDataFrame([], "adId string, impressions bigint")
-    _add_totals(previous, today).write.mode("overwrite").parquet(_snapshot_path(state_root, day))
-    spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(_ledger_path(state_root))
+        slot = 0
+    _add_totals(previous, today).write.mode("overwrite").parquet(_snapshot_path(state_root, slot))
+    entry = spark.createDataFrame([(day, slot)], "day string, slot int")
+    entry.write.mode("append").parquet(_ledger_path(state_root))
+    return slot
+
+
+def merge_day(spark: SparkSession, placements_root: str, day: str, state_root: str) -> bool:
+    """Merge the files of ``arrived=<day>`` into the stored totals; False if already merged."""
+    done = _ledger(spark, state_root)
+    if day in {d for d, _ in done}:
+        return False
+    _merge(spark, placements_root, day, state_root, done)
     return True
 
 
 def merge_new_days(spark: SparkSession, placements_root: str, days: list[str], state_root: str) -> list[str]:
     """Merge every day in ``days`` not merged yet, in day order; returns the days merged now."""
-    return [day for day in sorted(days) if merge_day(spark, placements_root, day, state_root)]
+    done = _ledger(spark, state_root)
+    merged = {d for d, _ in done}
+    fresh = []
+    for day in sorted(set(days) - merged):
+        done.append((day, _merge(spark, placements_root, day, state_root, done)))
+        fresh.append(day)
+    return fresh
 
 
 def current_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    done = merged_days(spark, state_root)
+    done = _ledger(spark, state_root)
     if not done:
         return spark.createDataFrame([], "adId string, impressions bigint")
-    return spark.read.parquet(_snapshot_path(state_root, done[-1]))
+    return spark.read.parquet(_snapshot_path(state_root, done[-1][1]))
 
 
 def incremental_ad_revenue(spark: SparkSession, ads_path: str, state_root: str) -> DataFrame:

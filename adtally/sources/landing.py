@@ -34,30 +34,6 @@ from adtally.schemas import ADS_LAYOUT, PLACEMENTS_LAYOUT, SITES_LAYOUT
 LINES_DDL = "file string, line string"
 
 
-def _drop_first_lines(batches: Iterator) -> Iterator:
-    """Drop line 1 of each file from a partition's rows, which arrive in file order.
-
-    Line 1 is the first row of the split that starts at byte 0 of its file; a
-    partition reads its splits one after the other, so it is the row whose file
-    differs from the row before it and whose split starts at 0.
-    """
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    previous = None
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        files = batch.column("file")
-        before = pa.concat_arrays([pa.array([previous], type=files.type), files.slice(0, n - 1)])
-        same_file = pc.fill_null(pc.equal(files, before), False)
-        first = pc.and_(pc.equal(batch.column("block"), 0), pc.invert(same_file))
-        previous = files[n - 1].as_py()
-        kept = batch.filter(pc.invert(first))
-        yield pa.RecordBatch.from_arrays([kept.column("file"), kept.column("line")], names=["file", "line"])
-
-
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path`` except line 1 of each file: (file, line).
 
@@ -69,13 +45,38 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_first_lines_dropped(raw: DataFrame) -> DataFrame:
-    """Drop line 1 of each file from a text-source DataFrame (batch or stream)."""
+    """Drop line 1 of each file from a text-source DataFrame (batch or stream).
+
+    Line 1 is the first row of the split that starts at byte 0 of its file; a
+    partition reads its splits one after the other, so it is the row whose file
+    differs from the row before it and whose split starts at 0. The per-partition
+    function is a closure, so it travels to the workers by value and needs only
+    pyarrow there.
+    """
+
+    def drop_first_lines(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        previous = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            files = batch.column("file")
+            before = pa.concat_arrays([pa.array([previous], type=files.type), files.slice(0, n - 1)])
+            same_file = pc.fill_null(pc.equal(files, before), False)
+            first = pc.and_(pc.equal(batch.column("block"), 0), pc.invert(same_file))
+            previous = files[n - 1].as_py()
+            kept = batch.filter(pc.invert(first))
+            yield pa.RecordBatch.from_arrays([kept.column("file"), kept.column("line")], names=["file", "line"])
+
     located = raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    return located.mapInArrow(_drop_first_lines, LINES_DDL)
+    return located.mapInArrow(drop_first_lines, LINES_DDL)
 
 
 def split_fields(line: Column) -> Column:
