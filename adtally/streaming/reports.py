@@ -2,14 +2,25 @@
 
 Each stream keeps per-key running totals in Spark's state store (a global count,
 impressions per ad, placements and impressions per site) and emits, per
-micro-batch, only the keys that changed (update mode). ``foreachBatch`` writes
-those rows into the partition ``batch_id=<id>`` of a state table, overwriting that
-partition, so a batch replayed after a failure or restart writes the same rows
-again instead of adding to them.
-
-The current report is read from the state table: the latest row per key, joined
-with the (unchanging) dimension table exactly as the batch reports do. Late and
-re-sent placements count whenever they arrive, so no watermark drops state.
+micro-batch, only the keys that changed (update mode). ``foreachBatch`` keeps a
+results table of those totals under ``state_path``:
+
+* ``deltas/slot=<batch % ring>`` – the changed rows of one batch; the ring of
+  slots is reused, so each batch writes only what changed;
+* ``base/slot=<0|1>`` – every key's latest totals as of some batch; once per ring
+  the deltas are folded into the base slot not holding the current base, so the
+  current base stays readable while the next one is written;
+* ``ledger`` – one row per committed delta or base (batch id, kind, slot),
+  appended only after that write committed.
+
+A batch replayed after a failure or restart writes the same rows to the same
+delta slot, and a delta slot is reused only after its batch was folded into a
+committed base, so nothing is lost or counted twice, and storage stays bounded.
+
+The current report reads the latest base plus the deltas after it, takes the
+latest row per key, and joins the (unchanging) dimension table exactly as the
+batch reports do. Late and re-sent placements count whenever they arrive, so no
+watermark drops state.
 """
 
 from __future__ import annotations
@@ -33,15 +44,67 @@ def placement_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     return spark.readStream.schema(PLACEMENTS_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _batch_writer(state_path: str) -> Callable[[DataFrame, int], None]:
+DELTA_RING = 20
+
+
+def _ledger(spark: SparkSession, state_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{state_path}/ledger")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def _committed(spark: SparkSession, state_path: str) -> tuple[tuple[int, int] | None, list[tuple[int, int]]]:
+    """The latest committed base (batch, slot) and the committed deltas after it, by batch."""
+    ledger = _ledger(spark, state_path)
+    if ledger is None:
+        return None, []
+    top = ledger.where(F.col("kind") == "base").orderBy(F.col("batch_id").desc()).limit(1).collect()
+    base = (top[0]["batch_id"], top[0]["slot"]) if top else None
+    after = -1 if base is None else base[0]
+    recent = ledger.where((F.col("kind") == "delta") & (F.col("batch_id") > after)).select("batch_id", "slot")
+    return base, sorted({(r[0], r[1]) for r in recent.distinct().collect()})
+
+
+def _record(spark: SparkSession, state_path: str, batch_id: int, kind: str, slot: int) -> None:
+    row = spark.createDataFrame([(batch_id, kind, slot)], "batch_id bigint, kind string, slot int")
+    row.write.mode("append").parquet(f"{state_path}/ledger")
+
+
+def _current_rows(spark: SparkSession, state_path: str, keys: list[str], values: list[str]) -> DataFrame | None:
+    """Latest row per key from the committed base and deltas, or None before any batch."""
+    base, deltas = _committed(spark, state_path)
+    parts = []
+    if base is not None:
+        parts.append(spark.read.parquet(f"{state_path}/base/slot={base[1]}").withColumn("batch_id", F.lit(base[0]).cast("bigint")))
+    for batch_id, slot in deltas:
+        delta = spark.read.parquet(f"{state_path}/deltas/slot={slot}")
+        parts.append(delta.where(F.col("batch_id") == batch_id))
+    if not parts:
+        return None
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    latest = F.max_by(F.struct(*values), "batch_id").alias("latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
+
+
+def _batch_writer(state_path: str, keys: list[str], values: list[str], ring: int) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(state_path)
+        spark = batch.sparkSession
+        slot = batch_id % ring
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{state_path}/deltas/slot={slot}"
         )
+        _record(spark, state_path, batch_id, "delta", slot)
+        if (batch_id + 1) % ring == 0:
+            base, _ = _committed(spark, state_path)
+            current = _current_rows(spark, state_path, keys, values)
+            target = 0 if base is None else 1 - base[1]
+            current.write.mode("overwrite").parquet(f"{state_path}/base/slot={target}")
+            _record(spark, state_path, batch_id, "base", target)
 
     return write
 
@@ -63,11 +126,14 @@ def _disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def _start(totals: DataFrame, state_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    totals: DataFrame, keys: list[str], state_path: str, checkpoint: str, available_now: bool, ring: int = DELTA_RING
+) -> StreamingQuery:
     _disk_backed_state(totals.sparkSession)
+    values = [c for c in totals.columns if c not in keys]
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(state_path))
+        .foreachBatch(_batch_writer(state_path, keys, values, ring))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -81,47 +147,55 @@ def start_published_count(
     start: str = REPORT_START,
     end: str = REPORT_END,
     available_now: bool = True,
+    ring: int = DELTA_RING,
 ) -> StreamingQuery:
     """Keep the count of placements published in the range (both bounds included)."""
     in_range = date_range_filter(placements.select("publishedDate"), "publishedDate", start, end)
     totals = in_range.groupBy().agg(F.count(F.lit(1)).alias("totalPublishedAds"))
-    return _start(totals, state_path, checkpoint, available_now)
+    return _start(totals, [], state_path, checkpoint, available_now, ring)
 
 
-def start_ad_impressions(placements: DataFrame, state_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_ad_impressions(
+    placements: DataFrame, state_path: str, checkpoint: str, available_now: bool = True, ring: int = DELTA_RING
+) -> StreamingQuery:
     """Keep each ad's exact impression total."""
     totals = impressions_by_ad(placements.select("adId", "impressions"))
-    return _start(totals, state_path, checkpoint, available_now)
+    return _start(totals, ["adId"], state_path, checkpoint, available_now, ring)
 
 
-def start_site_stats(placements: DataFrame, state_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_site_stats(
+    placements: DataFrame, state_path: str, checkpoint: str, available_now: bool = True, ring: int = DELTA_RING
+) -> StreamingQuery:
     """Keep each site's placement count and exact impression sum."""
     totals = site_impression_stats(placements.select("siteId", "impressions"))
-    return _start(totals, state_path, checkpoint, available_now)
+    return _start(totals, ["siteId"], state_path, checkpoint, available_now, ring)
 
 
-def _latest(spark: SparkSession, state_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    state = spark.read.parquet(state_path)
-    latest = F.max_by(F.struct(*values), "batch_id").alias("latest")
-    return state.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
+def _latest(spark: SparkSession, state_path: str, keys: list[str], values: list[str], ddl: str) -> DataFrame:
+    rows = _current_rows(spark, state_path, keys, values)
+    return spark.createDataFrame([], ddl) if rows is None else rows
 
 
 def current_published_count(
     spark: SparkSession, state_path: str, start: str = REPORT_START, end: str = REPORT_END
 ) -> DataFrame:
     """The count so far with the bounds as given; no row while it is 0."""
-    count = _latest(spark, state_path, [], ["totalPublishedAds"]).where(F.col("totalPublishedAds") > 0)
+    count = _latest(spark, state_path, [], ["totalPublishedAds"], "totalPublishedAds bigint")
+    count = count.where(F.col("totalPublishedAds") > 0)
     return count.select("totalPublishedAds", F.lit(start).alias("dateIni"), F.lit(end).alias("dateEnd"))
 
 
 def current_ad_revenue(spark: SparkSession, state_path: str, ads: DataFrame) -> DataFrame:
     """Revenue per ad so far: as the batch report, with totals from the stream's state."""
-    return ad_revenue_from_totals(ads, _latest(spark, state_path, ["adId"], ["impressions"]))
+    totals = _latest(spark, state_path, ["adId"], ["impressions"], "adId string, impressions bigint")
+    return ad_revenue_from_totals(ads, totals)
 
 
 def current_site_avg_impressions(spark: SparkSession, state_path: str, sites: DataFrame) -> DataFrame:
     """Mean impressions per site so far: as the batch report, with stats from the stream."""
-    stats = _latest(spark, state_path, ["siteId"], ["placements", "impressions"])
+    stats = _latest(
+        spark, state_path, ["siteId"], ["placements", "impressions"], "siteId string, placements bigint, impressions bigint"
+    )
     joined = join_site_names(site_name_per_key(sites.select("siteId", "siteName")), stats)
     averaged = round_measure(with_average(joined), "averageImpressions")
     return order_by_key(averaged, "siteId").select("siteName", "averageImpressions")

@@ -71,7 +71,7 @@ def _land(src: str, source: str, tag: str) -> None:
 def test_streaming_reports_match_batch(spark, scratch):
     ads = spark.createDataFrame([("1", "a", 2.5), ("1", "a", 2.5), ("2", "b", 0.25), ("3", "c", 9.0)], ADS_DDL)
     sites = spark.createDataFrame([("0", "zeta"), ("1", "alpha"), ("2", "idle")], SITES_DDL)
-    waves = [PLACEMENT_ROWS[:5], PLACEMENT_ROWS[5:]]
+    waves = [PLACEMENT_ROWS[:2], PLACEMENT_ROWS[2:4], PLACEMENT_ROWS[4:7], PLACEMENT_ROWS[7:9], PLACEMENT_ROWS[9:]]
     source, staged = _stream_source(spark, scratch, waves)
     starts = {
         "count": stream_reports.start_published_count,
@@ -83,7 +83,8 @@ def test_streaming_reports_match_batch(spark, scratch):
         _land(folder, source, f"w{wave}")
         for name, start in starts.items():
             stream = stream_reports.placement_stream(spark, source)
-            start(stream, states[name], f"{scratch}/ckpt-{name}").awaitTermination()
+            # a ring of two delta slots forces folds into the base and reuse of slots
+            start(stream, states[name], f"{scratch}/ckpt-{name}", ring=2).awaitTermination()
     batch = spark.createDataFrame(PLACEMENT_ROWS, PLACEMENTS_DDL)
     assert stream_reports.current_published_count(spark, states["count"]).collect() == reports.published_count(batch).collect()
     assert stream_reports.current_ad_revenue(spark, states["ads"], ads).collect() == reports.ad_revenue(ads, batch).collect()
