@@ -31,6 +31,10 @@ def round_measure(df: DataFrame, col: str, text_col: str | None = None, scale: i
 def order_by_key(df: DataFrame, key: str) -> DataFrame:
     """Order rows by ``key`` as text, byte by byte: 0, 1, 10, 100, 1000, 101, 2.
 
-    A range-partitioned distributed sort; no single task sees all rows.
+    A range-partitioned distributed sort. Rows with equal keys may come in any
+    order, so the row's position in its input is added as a tie-breaker: the range
+    partitioner can then split one key holding a large share of the rows (or many
+    exact copies of a row) across several tasks instead of sending it to one.
     """
-    return df.orderBy(F.col(key).cast("string").asc_nulls_first())
+    position = F.monotonically_increasing_id()
+    return df.orderBy(F.col(key).cast("string").asc_nulls_first(), position)
