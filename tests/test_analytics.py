@@ -220,3 +220,25 @@ def test_daily_revenue_top_sites_and_reach(data):
             placed[ad] += 1
     got = {r[0]: (r[1], r[2]) for r in analytics.ad_site_reach(placements_df).collect()}
     assert got == {ad: (len(s), placed[ad]) for ad, s in reach.items()}
+
+
+def test_date_range_filter_and_normalize(data):
+    from adtally.functions.timestamps import instant_or_fail
+    from adtally.operators.cleaning import date_range_filter
+    from pyspark.sql import functions as F
+
+    _, _, (placements, placements_df) = data
+    instant = dict(DATES)
+    lo, hi = dt.datetime(2020, 11, 5), dt.datetime(2020, 11, 7)
+    expected = sorted(
+        (p for p in placements if p[2] is not None and lo <= instant[p[2]] <= hi), key=lambda r: tuple(map(str, r))
+    )
+    got = sorted((tuple(r) for r in date_range_filter(placements_df, "publishedDate", "2020-11-05", "2020-11-07").collect()), key=lambda r: tuple(map(str, r)))
+    assert got == expected
+    normalized = placements_df.select("publishedDate", instant_or_fail(F.col("publishedDate")).alias("published")).collect()
+    assert len(normalized) == len(placements)
+    for text, published in normalized:
+        if text is None:
+            assert published is None
+        else:
+            assert published.astimezone(dt.timezone.utc).replace(tzinfo=None) == instant[text]
