@@ -306,3 +306,27 @@ AD_SITE_REACH_SQL = """
 SELECT adId, count(DISTINCT siteId) AS sites, count(*) AS placements
 FROM siteads WHERE adId IS NOT NULL AND siteId IS NOT NULL GROUP BY adId
 """
+
+
+def hourly_published_counts(placements: DataFrame) -> DataFrame:
+    """Placements per UTC hour of publication over the whole table.
+
+    ``hour`` is the instant the hour starts. Hours are cut from the instant's
+    microseconds, so offsets such as +05:30 and the session time zone never shift
+    a placement into another hour. Null dates are skipped; unparseable text fails.
+    """
+    micros_per_hour = 3_600_000_000
+    instant = instant_or_fail(F.col("publishedDate"))
+    hour = F.timestamp_micros(F.floor(F.unix_micros(instant) / F.lit(micros_per_hour)) * F.lit(micros_per_hour))
+    return (
+        placements.where(F.col("publishedDate").isNotNull())
+        .select(hour.alias("hour"))
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("placements"))
+    )
+
+
+HOURLY_PUBLISHED_COUNTS_SQL = f"""
+SELECT date_trunc('hour', {instant_sql('publishedDate')}) AS hour, count(*) AS placements
+FROM siteads WHERE publishedDate IS NOT NULL GROUP BY 1
+"""

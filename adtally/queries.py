@@ -138,6 +138,10 @@ def conflicting_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.conflicting_dimension_keys(read_ads(spark, folder), read_sites(spark, folder))
 
 
+def hourly_published_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hourly_published_counts(read_placements(spark, folder))
+
+
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_revenue(read_ads(spark, folder), read_placements(spark, folder))
 

@@ -242,3 +242,14 @@ def test_date_range_filter_and_normalize(data):
             assert published is None
         else:
             assert published.astimezone(dt.timezone.utc).replace(tzinfo=None) == instant[text]
+
+
+def test_hourly_published_counts(data):
+    _, _, (placements, placements_df) = data
+    instant = dict(DATES)
+    per_hour = defaultdict(int)
+    for p in placements:
+        if p[2] is not None:
+            per_hour[instant[p[2]].replace(minute=0, second=0, microsecond=0)] += 1
+    got = {r[0].astimezone(dt.timezone.utc).replace(tzinfo=None): r[1] for r in analytics.hourly_published_counts(placements_df).collect()}
+    assert got == dict(per_hour)
