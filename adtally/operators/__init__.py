@@ -1,0 +1 @@
+"""Table steps: cleaning and range filters, per-key aggregates, outer joins, derived measures."""

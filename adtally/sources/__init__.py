@@ -1,0 +1 @@
+"""Inputs and outputs: Parquet tables, raw landing files, CSV report folders, staged tables."""

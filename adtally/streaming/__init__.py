@@ -1,0 +1 @@
+"""Structured Streaming: continuous loading of landing files and streaming reports."""
