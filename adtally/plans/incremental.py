@@ -34,18 +34,19 @@ def _snapshot_path(state_root: str, slot: int) -> str:
 
 
 def _ledger(spark: SparkSession, state_root: str) -> list[tuple[str, int]]:
-    """(day, slot) of every merged day, in day order."""
+    """(day, slot) of every merged day, in merge order."""
     try:
         ledger = spark.read.parquet(_ledger_path(state_root))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
         raise
-    return sorted((r[0], r[1]) for r in ledger.select("day", "slot").distinct().collect())
+    rows = ledger.select("day", "slot", "merged").distinct().orderBy("merged").collect()
+    return [(r[0], r[1]) for r in rows]
 
 
 def merged_days(spark: SparkSession, state_root: str) -> list[str]:
-    """Days already merged, in order (read from the ledger table)."""
+    """Days already merged, in the order they were merged (read from the ledger table)."""
     return [day for day, _ in _ledger(spark, state_root)]
 
 
@@ -68,9 +69,11 @@ def day_impressions(spark: SparkSession, day_path: str) -> DataFrame:
 
 
 def _merge(spark: SparkSession, placements_root: str, day: str, state_root: str, done: list[tuple[str, int]]) -> int:
-    """Merge one day after the days in ``done``; returns the slot written."""
-    if done and day < done[-1][0]:
-        raise ValueError(f"day {day} arrived after later day {done[-1][0]} was merged")
+    """Merge one day after the days in ``done``; returns the slot written.
+
+    Totals only add up, so a day that lands late, after later days were merged, is
+    merged like any other; the ledger alone decides whether a day was merged.
+    """
     today = day_impressions(spark, f"{placements_root}/arrived={day}")
     if done:
         previous = spark.read.parquet(_snapshot_path(state_root, done[-1][1]))
@@ -79,7 +82,7 @@ def _merge(spark: SparkSession, placements_root: str, day: str, state_root: str,
         previous = spark.createDataFrame([], "adId string, impressions bigint")
         slot = 0
     _add_totals(previous, today).write.mode("overwrite").parquet(_snapshot_path(state_root, slot))
-    entry = spark.createDataFrame([(day, slot)], "day string, slot int")
+    entry = spark.createDataFrame([(day, slot, len(done))], "day string, slot int, merged int")
     entry.write.mode("append").parquet(_ledger_path(state_root))
     return slot
 

@@ -102,9 +102,11 @@ def test_incremental_merge_counts_each_day_once(spark, scratch):
     _write(f"{root}/siteads/arrived=2020-11-07/a.csv", "h\n1,0,2020-11-07,5\n9,0,2020-11-07,4\n")
     _write(f"{root}/siteads/arrived=2020-11-07/b.csv", "1,0,2020-11-07,99\n1,0,2020-11-07,7\n")
     state = f"{scratch}/state"
-    assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-06"], state) == ["2020-11-06"]
-    assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-06"], state) == []
-    assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-06", "2020-11-07"], state) == ["2020-11-07"]
+    # the later day lands first; the earlier one is merged when it arrives
+    assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-07"], state) == ["2020-11-07"]
+    assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-07"], state) == []
+    assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-06", "2020-11-07"], state) == ["2020-11-06"]
+    assert incremental.merge_day(spark, f"{root}/siteads", "2020-11-06", state) is False
     got = incremental.incremental_ad_revenue(spark, f"{root}/ads", state).collect()
     expected = jobs.ad_revenue_from_files(spark, f"{root}/ads", f"{root}/siteads").collect()
     assert got == expected
