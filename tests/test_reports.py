@@ -15,6 +15,9 @@ from adtally.plans import reports
 from adtally.schemas import ADS_DDL, PLACEMENTS_DDL, SITES_DDL
 
 
+# The tables below are made up for the test, with repeated, null and odd keys.
+
+
 @pytest.fixture
 def ads(spark):
     return spark.createDataFrame(

@@ -10,6 +10,7 @@ from adtally.sources import landing
 from adtally.streaming import placements as placement_stream
 from adtally.streaming import reports as stream_reports
 
+# Placements made up for the test, including null keys, dates and impressions.
 PLACEMENT_ROWS = [
     ("1", "0", "2020-11-05T00:00:00+00:00", 10),
     ("1", "0", "2020-11-07T00:00:00+00:00", 20),

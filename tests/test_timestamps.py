@@ -42,6 +42,7 @@ ACCEPTED = [
     ("2020-11-04T23:00:00-02:00", dt.datetime(2020, 11, 5, 1, 0)),
 ]
 
+# Texts made up for the test that the grammar must reject.
 REJECTED = [
     "2020-02-30",
     "2020-11-06 10:15:30",
