@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.plans import jobs
 from adtally.sources import landing
-from adtally.sources.sinks import csv_sink, replace_table
+from adtally.sources.sinks import csv_sink
 
 # Landing files made up for the test, with short, blank, over-long and corrupted lines.
 ADS_A = "adId,adName,adPrice\n1,ad_1,2.5\n1,ad_1,2.5\n2,ad_2,0.25\n3,ad_3,9\n10,ad_10,200\n4,ad_4,\n"
