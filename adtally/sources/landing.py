@@ -15,8 +15,11 @@ The report inputs arrive as folders of unquoted comma-separated files:
 
 Spark's CSV reader is not used: it skips blank lines (so "line 1" would shift to
 the first non-blank line) and applies quoting rules. Lines are read with the text
-source instead; the only step outside the JVM is dropping each file's first line,
-done on Arrow batches per partition (no shuffle, no row-by-row Python).
+source instead; one pass over Arrow batches per partition (no shuffle, no
+row-by-row Python) drops each file's first line and splits the rest with Arrow's
+vectorized string kernels. Splitting there also makes ``fields`` a plain column:
+were it an expression, Catalyst would copy it into every pushed-down filter once
+per reference.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from adtally.operators.cleaning import drop_incomplete_rows, project_columns
 from adtally.schemas import ADS_LAYOUT, PLACEMENTS_LAYOUT, SITES_LAYOUT
 
 LINES_DDL = "file string, line string"
+FIELDS_DDL = "file string, fields array<string>"
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -44,20 +48,34 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     return with_first_lines_dropped(raw)
 
 
-def with_first_lines_dropped(raw: DataFrame) -> DataFrame:
+def read_landing_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_landing_folder`, with each line split into ``fields``: (file, fields)."""
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    return with_first_lines_dropped(raw, split=True)
+
+
+def with_first_lines_dropped(raw: DataFrame, split: bool = False) -> DataFrame:
     """Drop line 1 of each file from a text-source DataFrame (batch or stream).
 
     Line 1 is the first row of the split that starts at byte 0 of its file; a
     partition reads its splits one after the other, so it is the row whose file
-    differs from the row before it and whose split starts at 0. The per-partition
-    function is a closure, so it travels to the workers by value and needs only
-    pyarrow there.
+    differs from the row before it and whose split starts at 0. With ``split`` the
+    kept lines are returned as ``fields``, split as :func:`split_fields` splits
+    them. The per-partition function is a closure, so it travels to the workers by
+    value and needs only pyarrow there.
     """
 
     def drop_first_lines(batches: Iterator) -> Iterator:
         import pyarrow as pa
         import pyarrow.compute as pc
 
+        def fields_of(lines):
+            stripped = pc.utf8_rtrim(lines, characters=",")
+            pieces = pc.split_pattern(stripped, pattern=",")
+            only_commas = pc.and_(pc.not_equal(lines, ""), pc.equal(stripped, ""))
+            empty = pa.array([[]] * len(lines), type=pieces.type)
+            return pc.if_else(only_commas, empty, pieces)
+
         previous = None
         for batch in batches:
             n = batch.num_rows
@@ -69,14 +87,19 @@ def with_first_lines_dropped(raw: DataFrame) -> DataFrame:
             first = pc.and_(pc.equal(batch.column("block"), 0), pc.invert(same_file))
             previous = files[n - 1].as_py()
             kept = batch.filter(pc.invert(first))
-            yield pa.RecordBatch.from_arrays([kept.column("file"), kept.column("line")], names=["file", "line"])
+            if split:
+                yield pa.RecordBatch.from_arrays(
+                    [kept.column("file"), fields_of(kept.column("line"))], names=["file", "fields"]
+                )
+            else:
+                yield pa.RecordBatch.from_arrays([kept.column("file"), kept.column("line")], names=["file", "line"])
 
     located = raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    return located.mapInArrow(drop_first_lines, LINES_DDL)
+    return located.mapInArrow(drop_first_lines, FIELDS_DDL if split else LINES_DDL)
 
 
 def split_fields(line: Column) -> Column:
@@ -95,7 +118,7 @@ def split_fields(line: Column) -> Column:
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of header-led files as lists of text fields (``fields``)."""
-    return read_landing_folder(spark, path).select(split_fields(F.col("line")).alias("fields"))
+    return read_landing_fields(spark, path).select("fields")
 
 
 def placement_fields(fields: DataFrame) -> DataFrame:

@@ -12,17 +12,15 @@ none is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.sources.landing import split_fields, typed_placements, with_first_lines_dropped
+from adtally.sources.landing import typed_placements, with_first_lines_dropped
 
 
 def placement_file_stream(spark: SparkSession, watched: str, files_per_batch: int = 100) -> DataFrame:
     """Typed placements from files landing in ``watched``, as a streaming DataFrame."""
     raw = spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(watched)
-    lines = with_first_lines_dropped(raw)
-    return typed_placements(lines.select(split_fields(F.col("line")).alias("fields")))
+    return typed_placements(with_first_lines_dropped(raw, split=True).select("fields"))
 
 
 def start_placement_loader(

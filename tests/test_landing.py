@@ -174,3 +174,13 @@ def test_split_fields_matches_java_split(spark):
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     got = dict(df.select("line", landing.split_fields(F.col("line"))).collect())
     assert got == cases
+
+
+def test_arrow_split_matches_column_split(spark, scratch):
+    folder = f"{scratch}/splits"
+    lines = ["h", "a,b,,", ",0,x", "", ",,,", "a", "a,,b", " , ,", "é,ü,", "1,0,2020-11-06,24,extra,,"]
+    _write(folder, "a.csv", "\n".join(lines) + "\n")
+    by_arrow = [r[0] for r in landing.read_landing_fields(spark, folder).select("fields").collect()]
+    by_column = [r[0] for r in landing.read_landing_folder(spark, folder).select(landing.split_fields(F.col("line"))).collect()]
+    assert by_arrow == by_column
+    assert by_arrow[:4] == [["a", "b"], ["", "0", "x"], [""], []]
