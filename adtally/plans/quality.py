@@ -41,10 +41,10 @@ def invalid_placement_values(landing: DataFrame) -> DataFrame:
     placement load will not fail on values.
     """
     lines = landing.where(F.col("file_name").startswith("siteads/") & (F.col("line_no") > 1))
-    fields = split_fields(F.col("line"))
-    kept = lines.select("file_name", "line_no", "line", fields.alias("fields")).where(
-        F.size("fields") >= len(PLACEMENTS_LAYOUT)
-    )
+    # exploding a one-element array makes ``fields`` a generated column, so the
+    # checks below read it instead of repeating the split once per reference
+    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
+    kept = lines.select("file_name", "line_no", "line", fields).where(F.size("fields") >= len(PLACEMENTS_LAYOUT))
     bad_date = parse_instant(F.get(F.col("fields"), 2)).isNull().cast("int")
     bad_count = (~is_valid_long(F.get(F.col("fields"), 3))).cast("int")
     # each check appears once: the reason is looked up from the two flags
