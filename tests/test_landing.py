@@ -184,3 +184,14 @@ def test_arrow_split_matches_column_split(spark, scratch):
     by_column = [r[0] for r in landing.read_landing_folder(spark, folder).select(landing.split_fields(F.col("line"))).collect()]
     assert by_arrow == by_column
     assert by_arrow[:4] == [["a", "b"], ["", "0", "x"], [""], []]
+
+
+def test_command_line_jobs(spark, landing_root, scratch):
+    from adtally.__main__ import main
+
+    out = f"{scratch}/cli-r2"
+    assert main(["ad-revenue", "--ads", f"{landing_root}/ads", "--placements", f"{landing_root}/siteads", "--output", out]) == 0
+    assert _body(_output_lines(out), "adId,revenue") == ["1,87.5", "10,6000.0", "2,0.3", "3,0.0", "4,0.0", "99,0.0"]
+    out = f"{scratch}/cli-r1"
+    assert main(["published-count", "--placements", f"{landing_root}/siteads", "--output", out]) == 0
+    assert _body(_output_lines(out), "totalPublishedAds,dateIni,dateEnd") == ["5,2020-11-05,2020-11-07"]
