@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.timestamps import in_instant_range, instant_bound, instant_or_fail
+from adtally.functions.timestamps import in_instant_range, instant_bound, instant_or_fail, utc_day
 
 
 def drop_incomplete_rows(df: DataFrame, width: int, fields: str = "fields") -> DataFrame:
@@ -47,9 +47,15 @@ def in_closed_range(instant: Column, start: str, end: str) -> Column:
 
 
 def in_whole_days(instant: Column, first_day: str, last_day: str) -> Column:
-    """``instant`` falls on a UTC day from ``first_day`` to ``last_day``, both days whole."""
-    day_after = F.timestamp_micros(F.unix_micros(instant_bound(last_day)) + F.lit(86_400_000_000))
-    return in_instant_range(instant, instant_bound(first_day), day_after, hi_inclusive=False)
+    """``instant`` falls on a UTC day from ``first_day`` to ``last_day``, both days whole.
+
+    The bounds are read like the data and cut to their UTC day, so a bound written
+    with a time of day still stands for that whole day.
+    """
+    day = 86_400_000_000
+    start = F.timestamp_micros(F.unix_date(utc_day(instant_bound(first_day))).cast("long") * F.lit(day))
+    after = F.timestamp_micros((F.unix_date(utc_day(instant_bound(last_day))).cast("long") + 1) * F.lit(day))
+    return in_instant_range(instant, start, after, hi_inclusive=False)
 
 
 def date_range_filter(df: DataFrame, col: str, start: str, end: str) -> DataFrame:

@@ -253,3 +253,10 @@ def test_hourly_published_counts(data):
             per_hour[instant[p[2]].replace(minute=0, second=0, microsecond=0)] += 1
     got = {r[0].astimezone(dt.timezone.utc).replace(tzinfo=None): r[1] for r in analytics.hourly_published_counts(placements_df).collect()}
     assert got == dict(per_hour)
+
+
+def test_whole_day_bounds_ignore_time_of_day(data):
+    _, _, (_, placements_df) = data
+    plain = analytics.published_count_whole_days(placements_df).collect()[0][0]
+    timed = analytics.published_count_whole_days(placements_df, "2020-11-05T18:00:00+05:00", "2020-11-07T23:00Z").collect()[0][0]
+    assert plain == timed
