@@ -75,16 +75,28 @@ def approx_published_distinct_ads(
     placements: DataFrame,
     first_day: str = REPORT_START,
     last_day: str = REPORT_END,
-    relative_sd: float = 0.01,
+    lg_config_k: int = 14,
+    merge_groups: int = 1024,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`published_distinct_ads` in fixed memory.
+    """HyperLogLog estimate of :func:`published_distinct_ads` in fixed memory.
 
-    With a relative standard deviation of 1% the estimate is within 5% of the exact
-    count with overwhelming probability; it is hash based, so it does not depend on
-    row order and repeated rows do not change it.
+    With 2^14 buckets the relative standard error is about 0.8%, so the estimate
+    is within 5% of the exact count with overwhelming probability. Sketches merge
+    by taking register maxima, so the estimate does not depend on row order and
+    repeated rows do not change it.
+
+    The merge runs in two levels: each scan task's sketch goes to one of
+    ``merge_groups`` groups (by the task's partition number), and only the group
+    sketches meet in the final step, so no single task receives a sketch from
+    every scan task.
     """
     ads = _ads_published_in_days(placements, first_day, last_day)
-    return ads.agg(F.approx_count_distinct("adId", relative_sd).alias("distinctAds")).select(
+    grouped = ads.groupBy((F.spark_partition_id() % merge_groups).alias("merge_group"))
+    # sketches skip empty strings, and the empty key is an ad: prefix every key
+    key = F.concat(F.lit("k"), F.col("adId"))
+    sketches = grouped.agg(F.hll_sketch_agg(key, lg_config_k).alias("sketch"))
+    estimate = F.round(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).cast("bigint")
+    return sketches.agg(F.coalesce(estimate, F.lit(0).cast("bigint")).alias("distinctAds")).select(
         "distinctAds", F.lit(first_day).alias("dateIni"), F.lit(last_day).alias("dateEnd")
     )
 

@@ -260,3 +260,12 @@ def test_whole_day_bounds_ignore_time_of_day(data):
     plain = analytics.published_count_whole_days(placements_df).collect()[0][0]
     timed = analytics.published_count_whole_days(placements_df, "2020-11-05T18:00:00+05:00", "2020-11-07T23:00Z").collect()[0][0]
     assert plain == timed
+
+
+def test_approx_distinct_ads_counts_every_key_and_ignores_repeats(spark):
+    rows = [(k, "0", "2020-11-06", 1) for k in ["", "1", "01", "1 ", "7", "07", "x"] * 3]
+    df = spark.createDataFrame(rows, PLACEMENTS_DDL)
+    exact = analytics.published_distinct_ads(df).collect()[0][0]
+    assert exact == 7
+    for frame in (df, df.union(df), df.repartition(5), df.orderBy("adId")):
+        assert analytics.approx_published_distinct_ads(frame).collect()[0][0] == exact
