@@ -16,6 +16,7 @@ files, with the same rules as the file-based revenue job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,8 @@ def _ledger(spark: SparkSession, state_root: str) -> list[tuple[str, int]]:
     """(day, slot) of every merged day, in merge order."""
     try:
         ledger = spark.read.parquet(_ledger_path(state_root))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return []
         raise
     rows = ledger.select("day", "slot", "merged").distinct().orderBy("merged").collect()
