@@ -10,13 +10,17 @@ results table of those totals under ``state_path``:
 * ``base/slot=<0|1>`` – every key's latest totals as of some batch; once per ring
   the deltas are folded into the base slot not holding the current base, so the
   current base stays readable while the next one is written;
-* ``ledger`` – one row per committed delta or base (batch id, kind, slot),
-  appended only after that write committed.
+* ``ledger/slot=<batch % (2 * ring)>`` – the committed writes of one batch (its
+  delta, and its base when it folded), written last, after those writes
+  committed; a ring of twice the size still holds the latest base's entry and
+  every delta after it.
 
 A batch replayed after a failure or restart writes the same rows to the same
-delta slot, and a delta slot is reused only after its batch was folded into a
+slots, and a delta slot is reused only after its batch was folded into a
 committed base, so nothing is lost or counted twice, and storage stays bounded.
 
+The ring size is part of the layout: keep it fixed for a given ``state_path``.
+
 The current report reads the latest base plus the deltas after it, takes the
 latest row per key, and joins the (unchanging) dimension table exactly as the
 batch reports do. Late and re-sent placements count whenever they arrive, so no
@@ -62,21 +66,28 @@ def _committed(spark: SparkSession, state_path: str) -> tuple[tuple[int, int] |
     ledger = _ledger(spark, state_path)
     if ledger is None:
         return None, []
-    top = ledger.where(F.col("kind") == "base").orderBy(F.col("batch_id").desc()).limit(1).collect()
-    base = (top[0]["batch_id"], top[0]["slot"]) if top else None
+    entries = {(r[0], r[1], r[2]) for r in ledger.select("batch_id", "kind", "at").collect()}
+    bases = sorted((b, at) for b, kind, at in entries if kind == "base")
+    base = bases[-1] if bases else None
     after = -1 if base is None else base[0]
-    recent = ledger.where((F.col("kind") == "delta") & (F.col("batch_id") > after)).select("batch_id", "slot")
-    return base, sorted({(r[0], r[1]) for r in recent.distinct().collect()})
+    return base, sorted({(b, at) for b, kind, at in entries if kind == "delta" and b > after})
+
 
+def _record(spark: SparkSession, state_path: str, entries: list[tuple[int, str, int]], ring: int) -> None:
+    rows = spark.createDataFrame(entries, "batch_id bigint, kind string, at int")
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{state_path}/ledger/slot={entries[0][0] % (2 * ring)}")
 
-def _record(spark: SparkSession, state_path: str, batch_id: int, kind: str, slot: int) -> None:
-    row = spark.createDataFrame([(batch_id, kind, slot)], "batch_id bigint, kind string, slot int")
-    row.write.mode("append").parquet(f"{state_path}/ledger")
 
+def _current_rows(
+    spark: SparkSession, state_path: str, keys: list[str], values: list[str], extra: tuple[int, int] | None = None
+) -> DataFrame | None:
+    """Latest row per key from the committed base and deltas, or None before any batch.
 
-def _current_rows(spark: SparkSession, state_path: str, keys: list[str], values: list[str]) -> DataFrame | None:
-    """Latest row per key from the committed base and deltas, or None before any batch."""
+    ``extra`` is a (batch, slot) delta written but not yet recorded, for folding.
+    """
     base, deltas = _committed(spark, state_path)
+    if extra is not None:
+        deltas = sorted({*deltas, extra})
     parts = []
     if base is not None:
         parts.append(spark.read.parquet(f"{state_path}/base/slot={base[1]}").withColumn("batch_id", F.lit(base[0]).cast("bigint")))
@@ -99,13 +110,14 @@ def _batch_writer(state_path: str, keys: list[str], values: list[str], ring: int
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{state_path}/deltas/slot={slot}"
         )
-        _record(spark, state_path, batch_id, "delta", slot)
+        entries = [(batch_id, "delta", slot)]
         if (batch_id + 1) % ring == 0:
             base, _ = _committed(spark, state_path)
-            current = _current_rows(spark, state_path, keys, values)
+            current = _current_rows(spark, state_path, keys, values, extra=(batch_id, slot))
             target = 0 if base is None else 1 - base[1]
             current.write.mode("overwrite").parquet(f"{state_path}/base/slot={target}")
-            _record(spark, state_path, batch_id, "base", target)
+            entries.append((batch_id, "base", target))
+        _record(spark, state_path, entries, ring)
 
     return write
 
