@@ -31,7 +31,9 @@ def rejected_lines(landing: DataFrame, folder: str) -> DataFrame:
         F.when(F.col("line_no") == 1, F.lit("first_line"))
         .when(F.size(split_fields(F.col("line"))) < width, F.lit("short"))
     )
-    return lines.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # exploding the non-null reasons keeps a line only when it has one, computing it once
+    kept = F.explode(F.array_compact(F.array(reason))).alias("reason")
+    return lines.select("file_name", "line_no", "line", kept)
 
 
 def invalid_placement_values(landing: DataFrame) -> DataFrame:
@@ -50,3 +52,20 @@ def invalid_placement_values(landing: DataFrame) -> DataFrame:
     # each check appears once: the reason is looked up from the two flags
     reason = F.element_at(F.array(F.lit(None).cast("string"), F.lit("date"), F.lit("impressions"), F.lit("both")), bad_date + bad_count * 2 + 1)
     return kept.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def _rejected_sql(folder: str) -> str:
+    fields = (
+        "CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[] "
+        "ELSE string_split(rtrim(line, ','), ',') END"
+    )
+    return f"""
+SELECT file_name, line_no, line, CASE WHEN line_no = 1 THEN 'first_line' ELSE 'short' END AS reason
+FROM landing_lines
+WHERE file_name LIKE '{folder}/%' AND (line_no = 1 OR len({fields}) < {_WIDTHS[folder]})
+"""
+
+
+REJECTED_AD_LINES_SQL = _rejected_sql("ads")
+REJECTED_SITE_LINES_SQL = _rejected_sql("sites")
+REJECTED_PLACEMENT_LINES_SQL = _rejected_sql("siteads")
