@@ -15,6 +15,7 @@ from adtally.functions.timestamps import instant_or_fail
 from adtally.operators import aggregates as agg
 from adtally.operators import cleaning, derived, joins
 from adtally.plans import analytics, quality, reports
+from adtally.plans.oracle import instant_sql, round1_sql
 from adtally.sources.tables import read_ads, read_landing_lines, read_placements, read_sites
 
 
@@ -215,3 +216,15 @@ HANDLE_MISSING_SQL = """
 SELECT adId, siteId, publishedDate, coalesce(impressions, 0) AS impressions FROM siteads
 WHERE adId IS NOT NULL AND siteId IS NOT NULL AND publishedDate IS NOT NULL
 """
+
+DATE_RANGE_FILTER_SQL = f"""
+SELECT adId, siteId, publishedDate, impressions FROM siteads
+WHERE {instant_sql('publishedDate')} BETWEEN TIMESTAMP '2020-11-05 00:00:00' AND TIMESTAMP '2020-11-07 00:00:00'
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = f"SELECT publishedDate, {instant_sql('publishedDate')} AS published FROM siteads"
+
+ROUND_MEASURE_SQL = f"""
+SELECT adId, {round1_sql('revenue')} + 0.0 AS revenue, printf('%.1f', {round1_sql('revenue')} + 0.0) AS revenue_text
+FROM ({WITH_REVENUE_SQL})
+"""
