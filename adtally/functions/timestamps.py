@@ -15,12 +15,15 @@ when both an offset and a region are given the offset decides. A bare date is
 the job, because a wrong instant would silently move placements in or out of a
 report range.
 
-How: one anchored regular expression checks the grammar and rewrites the text into
-a canonical ``<date>T<HH:mm:ss[.f]><zone>`` form; a few small rewrites fill in
-defaults (seconds, midnight, UTC) and normalise the zone; one strict date-time
-parse reads the result. The expression is a single chain in which every step is
-used once, so it stays small inside whole-stage code generation and no work is
-repeated per row, whatever the session time zone.
+How: text in the common ISO shape (about nine rows in ten) is checked with one
+regular expression and read by Spark's native cast, with ``Z`` appended when no
+zone is written. Any other text goes through a chain: one anchored regular
+expression checks the full grammar and rewrites the text into a canonical
+``<date>T<HH:mm:ss[.f]><zone>`` form, a few small rewrites fill in defaults
+(seconds, midnight, UTC) and normalise the zone, and one strict date-time parse
+reads the result. Each branch uses every step once, so the expression stays small
+inside whole-stage code generation, no work is repeated per row, and the result
+never depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -86,6 +89,7 @@ ISO_PATTERN = (
     r"(?:(?:Z|[+-]\d{2}:?\d{2})(?:\[[A-Za-z][A-Za-z0-9_+\-]*(?:/[A-Za-z0-9_+\-]+)*\])?)?)?$"
 )
 
+
 def _iso_instant(text: Column) -> Column:
     """Instant of text already known to have the ISO shape, by Spark's native cast.
 
