@@ -38,3 +38,22 @@ def test_aggregates_run_before_the_join(spark, small_tables, capsys):
     assert plan.count("Exchange") == 3
     partial = [m.start() for m in re.finditer(r"HashAggregate", plan)]
     assert len(partial) >= 4
+
+
+def test_landing_filters_read_fields_without_copying_the_split(spark, scratch, capsys):
+    import os
+
+    from adtally.plans import jobs
+
+    os.makedirs(f"{scratch}/siteads")
+    with open(f"{scratch}/siteads/a.csv", "w", encoding="utf-8") as handle:
+        handle.write("h\n1,0,2020-11-06,3\n")
+    plan = _plan(jobs.published_count_from_files(spark, f"{scratch}/siteads"), capsys, "simple")
+    filters = [line for line in plan.splitlines() if "Filter (" in line]
+    assert filters and not any("split(" in line for line in filters)
+
+
+def test_distinct_ad_sketches_merge_in_two_levels(spark, small_tables, capsys):
+    plan = _plan(queries.approx_published_distinct_ads(spark, small_tables), capsys, "simple")
+    assert "hll_sketch_agg" in plan and "hll_union_agg" in plan
+    assert plan.count("Exchange") == 2
