@@ -35,7 +35,7 @@ from adtally.operators.cleaning import drop_incomplete_rows, project_columns
 from adtally.schemas import ADS_LAYOUT, PLACEMENTS_LAYOUT, SITES_LAYOUT
 
 LINES_DDL = "file string, line string"
-FIELDS_DDL = "file string, fields array<string>"
+FIELDS_DDL = "fields array<string>"
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +49,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_landing_folder`, with each line split into ``fields``: (file, fields)."""
+    """Like :func:`read_landing_folder`, with each line split into ``fields`` (one column)."""
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
     return with_first_lines_dropped(raw, split=True)
 
@@ -60,8 +60,8 @@ def with_first_lines_dropped(raw: DataFrame, split: bool = False) -> DataFrame:
     Line 1 is the first row of the split that starts at byte 0 of its file; a
     partition reads its splits one after the other, so it is the row whose file
     differs from the row before it and whose split starts at 0. With ``split`` the
-    kept lines are returned as ``fields``, split as :func:`split_fields` splits
-    them. The per-partition function is a closure, so it travels to the workers by
+    kept lines are returned as ``fields`` alone, split as :func:`split_fields`
+    splits them, so the file path is not sent back for every row. The per-partition function is a closure, so it travels to the workers by
     value and needs only pyarrow there.
     """
 
@@ -88,9 +88,7 @@ def with_first_lines_dropped(raw: DataFrame, split: bool = False) -> DataFrame:
             previous = files[n - 1].as_py()
             kept = batch.filter(pc.invert(first))
             if split:
-                yield pa.RecordBatch.from_arrays(
-                    [kept.column("file"), fields_of(kept.column("line"))], names=["file", "fields"]
-                )
+                yield pa.RecordBatch.from_arrays([fields_of(kept.column("line"))], names=["fields"])
             else:
                 yield pa.RecordBatch.from_arrays([kept.column("file"), kept.column("line")], names=["file", "line"])
 
