@@ -112,3 +112,21 @@ def test_incremental_merge_counts_each_day_once(spark, scratch):
     expected = jobs.ad_revenue_from_files(spark, f"{root}/ads", f"{root}/siteads").collect()
     assert got == expected
     assert [tuple(r) for r in got] == [("1", 55.0), ("2", 0.3), ("3", 0.0), ("9", 0.0)]
+
+
+def test_report_stream_stopped_midway_resumes_exactly(spark, scratch):
+    import time
+
+    ads = spark.createDataFrame([("1", "a", 2.5), ("2", "b", 0.25), ("10", "c", 200.0)], ADS_DDL)
+    source, staged = _stream_source(spark, scratch, [PLACEMENT_ROWS[i : i + 2] for i in range(0, len(PLACEMENT_ROWS), 2)])
+    for wave, folder in enumerate(staged):
+        _land(folder, source, f"w{wave}")
+    state, checkpoint = f"{scratch}/state", f"{scratch}/ckpt"
+    running = stream_reports.start_ad_impressions(
+        stream_reports.placement_stream(spark, source), state, checkpoint, available_now=False, ring=2
+    )
+    time.sleep(2)
+    running.stop()
+    stream_reports.start_ad_impressions(stream_reports.placement_stream(spark, source), state, checkpoint, ring=2).awaitTermination()
+    batch = spark.createDataFrame(PLACEMENT_ROWS, PLACEMENTS_DDL)
+    assert stream_reports.current_ad_revenue(spark, state, ads).collect() == reports.ad_revenue(ads, batch).collect()
