@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_valid_long
-from adtally.functions.timestamps import parse_instant
+from adtally.functions.timestamps import instant_or_fail, parse_instant, utc_day
+from adtally.plans.oracle import instant_sql
 from adtally.schemas import ADS_LAYOUT, PLACEMENTS_LAYOUT, SITES_LAYOUT
 from adtally.sources.landing import split_fields
 
@@ -69,3 +70,39 @@ WHERE file_name LIKE '{folder}/%' AND (line_no = 1 OR len({fields}) < {_WIDTHS[f
 REJECTED_AD_LINES_SQL = _rejected_sql("ads")
 REJECTED_SITE_LINES_SQL = _rejected_sql("sites")
 REJECTED_PLACEMENT_LINES_SQL = _rejected_sql("siteads")
+
+
+def arrival_lag_counts(landing: DataFrame) -> DataFrame:
+    """Kept placement lines per arrival day and lag in days behind their publication day.
+
+    The arrival day is the ``arrived=YYYY-MM-DD`` folder of the line's file, the
+    publication day the UTC day of its instant; ``lag_days`` is their difference,
+    so late and re-sent placements show up as the rows with a large lag. Lines in
+    files outside an arrival folder are not counted; an unparseable date fails.
+    """
+    lines = landing.where(F.col("file_name").startswith("siteads/") & (F.col("line_no") > 1))
+    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
+    kept = lines.select("file_name", fields).where(F.size("fields") >= len(PLACEMENTS_LAYOUT))
+    arrival = F.try_to_date(F.regexp_extract("file_name", r"arrived=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
+    published = utc_day(instant_or_fail(F.get(F.col("fields"), 2)))
+    dated = kept.select(arrival.alias("arrival_day"), published.alias("published_day"))
+    return (
+        dated.where(F.col("arrival_day").isNotNull())
+        .groupBy("arrival_day", F.datediff("arrival_day", "published_day").alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("placements"))
+    )
+
+
+ARRIVAL_LAG_COUNTS_SQL = f"""
+WITH l AS (
+  SELECT file_name,
+         CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ','), ',') END AS fields
+  FROM landing_lines WHERE file_name LIKE 'siteads/%' AND line_no > 1),
+kept AS (
+  SELECT try_strptime(regexp_extract(file_name, 'arrived=(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1), '%Y-%m-%d')::DATE AS arrival_day,
+         CAST({instant_sql('fields[3]')} AS DATE) AS published_day
+  FROM l WHERE len(fields) >= 4)
+SELECT arrival_day, date_diff('day', published_day, arrival_day) AS lag_days, count(*) AS placements
+FROM kept WHERE arrival_day IS NOT NULL GROUP BY 1, 2
+"""

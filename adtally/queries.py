@@ -173,6 +173,10 @@ def invalid_placement_values(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invalid_placement_values(read_landing_lines(spark, folder))
 
 
+def arrival_lag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.arrival_lag_counts(read_landing_lines(spark, folder))
+
+
 # The same queries stated as DuckDB SQL over views named after the tables, for tests.
 
 COUNT_PLACEMENTS_SQL = "SELECT count(*) AS totalPublishedAds FROM siteads HAVING count(*) > 0"

@@ -42,3 +42,19 @@ def test_rejected_lines(spark):
 def test_invalid_placement_values(spark):
     got = {(r[1], r[3]) for r in quality.invalid_placement_values(_landing(spark)).collect()}
     assert got == {(6, "date"), (7, "impressions"), (8, "both")}
+
+
+def test_arrival_lag_counts(spark):
+    import datetime as dt
+
+    lines = [
+        ("siteads/arrived=2020-11-07/a.csv", 1, "adId,siteId,publishedDate,impressions"),
+        ("siteads/arrived=2020-11-07/a.csv", 2, "1,0,2020-11-06T23:30:00Z,1"),
+        ("siteads/arrived=2020-11-07/a.csv", 3, "1,0,2020-11-07T00:30:00+01:00,1"),
+        ("siteads/arrived=2020-11-07/a.csv", 4, "1,0,2020-11-01,1"),
+        ("siteads/arrived=2020-11-07/a.csv", 5, "1,0,2020-11-07,"),
+        ("siteads/loose.csv", 2, "1,0,2020-11-01,1"),
+    ]
+    landing = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {(r[0], r[1]): r[2] for r in quality.arrival_lag_counts(landing).collect()}
+    assert got == {(dt.date(2020, 11, 7), 1): 2, (dt.date(2020, 11, 7), 6): 1}
