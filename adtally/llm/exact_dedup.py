@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adtally.llm.common import fresh_name, numbered, renamed_back, single_blanks, with_results
 
 HEAD_CHARS = 32
-SAMPLE_ROWS = 200_000
+SAMPLE_ROWS = 50_000
 HOT_SHARE = 0.001
 
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm import quality_cnn, toxicity
 from adtally.llm.common import read_corpus
 from adtally.llm.compression_rules import compression_rules
 from adtally.llm.credentials import BASE_KINDS, find_credentials
 from adtally.llm.exact_dedup import exact_duplicates
 from adtally.llm.mixing import mix_sources
 from adtally.llm.packing import pack_documents
+from adtally.llm.samples import fold, labelled_sample
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +74,27 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the probability that its text is good; a third is held out of training."""
+    docs = read_corpus(spark, folder).select("doc_id", "text")
+    held_out = fold("doc_id", 3) == 1
+    sample = labelled_sample(docs, read_corpus(spark, folder, "labels"), "quality", held_out, quality_cnn.SAMPLE_ROWS)
+    scored = quality_cnn.score_quality(docs, quality_cnn.fit_quality(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the probability that its text is toxic; a fifth is held out of training."""
+    docs = read_corpus(spark, folder).select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder))
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a folder's labels, without the fold that is held out."""
+    labels = read_corpus(spark, folder, "labels")
+    held_out = fold("doc_id", 5) == 0
+    sample = labelled_sample(read_corpus(spark, folder), labels, "toxic", held_out, toxicity.SAMPLE_ROWS)
+    return toxicity.fit_toxicity(sample)
