@@ -15,6 +15,7 @@ from adtally.llm.compression_rules import compression_rules
 from adtally.llm.credentials import BASE_KINDS, find_credentials
 from adtally.llm.exact_dedup import exact_duplicates
 from adtally.llm.mixing import mix_sources
+from adtally.llm.ngram_join import ngram_components
 from adtally.llm.packing import pack_documents
 from adtally.llm.samples import fold, labelled_sample
 
@@ -98,3 +99,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     held_out = fold("doc_id", 5) == 0
     sample = labelled_sample(read_corpus(spark, folder), labels, "toxic", held_out, toxicity.SAMPLE_ROWS)
     return toxicity.fit_toxicity(sample)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the group it reaches by links of 85% equal four-word shingles."""
+    return ngram_components(read_corpus(spark, folder), words=4, threshold=85)
