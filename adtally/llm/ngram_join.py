@@ -32,8 +32,8 @@ THRESHOLD = 80  # percent
 # N-grams whose place in the global order follows their frequency. Others come first, by
 # hash; any common order gives the same links. This bounds what is broadcast: 12 bytes each.
 MOST_FREQUENT = 1 << 21
-LEAST_FREQUENT = 8
 CHUNK_GRAMS = 2_000_000
+DOCS_PER_RANGE = 1000
 BROADCAST_IDS = 2_000_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -57,51 +57,81 @@ def gram_set(text: str | None, words: int) -> np.ndarray:
     return np.unique((grams ^ (grams >> np.uint64(32))).view(np.int64))
 
 
-def _frequent_grams(texts: DataFrame, words: int) -> DataFrame:
-    """``gram`` and ``count``, of n-grams that several documents of one task share."""
+def _repeated_grams(texts: DataFrame, words: int) -> tuple[DataFrame, int]:
+    """``gram`` (its first bits) and ``count``, for each n-gram of two documents or more, and how many bits.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, size, total = [], 0, 0
+    N-grams are dealt out by their first bits; of the others 32 are sent, packed, so the
+    shuffle costs four bytes for each.
+    """
+    bits = max(6, int(texts.count() / DOCS_PER_RANGE).bit_length())
 
-        def shared() -> pa.RecordBatch:
-            grams, counts = np.unique(np.concatenate(sets), return_counts=True)
-            # The total of all n-grams goes along as a row without an n-gram.
-            columns = [pa.array([None, *grams[counts > 1]], pa.int64()), pa.array([total, *counts[counts > 1]], pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["gram", "count"])
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
+
+        def dealt() -> pa.RecordBatch:
+            grams = np.sort(np.concatenate(sets).view(np.uint64))
+            ranges = (grams >> np.uint64(64 - bits)).astype(np.int64)
+            rest = (grams >> np.uint64(32 - bits)).astype(np.uint32)
+            starts = np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]])
+            parts = [part.tobytes() for part in np.split(rest, starts[1:])]
+            return pa.RecordBatch.from_arrays([pa.array(ranges[starts]), pa.array(parts, pa.binary())], names=["range", "part"])
 
         for batch in batches:
             for text in batch.column(1):
                 sets.append(gram_set(text.as_py(), words))
                 size += len(sets[-1])
-                total += len(sets[-1])
                 if size > CHUNK_GRAMS:
-                    yield shared()
-                    sets, size, total = [], 0, 0
-        if sets:
-            yield shared()
+                    yield dealt()
+                    sets, size = [], 0
+        if size:
+            yield dealt()
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts = None, []
+
+        def repeated() -> pa.RecordBatch:
+            rest, counts = np.unique(np.concatenate(parts), return_counts=True)
+            grams = (current << 32) + rest[counts > 1].astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[counts > 1])], names=["gram", "count"])
+
+        for batch in batches:
+            for number, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if number != current and parts:
+                    yield repeated()
+                    parts = []
+                current = number
+                parts.append(np.frombuffer(part.as_buffer(), np.uint32).copy())
+        if parts:
+            yield repeated()
 
-    return texts.mapInArrow(count, "gram long, count long")
+    ranges = texts.mapInArrow(deal, "range long, part binary").repartition("range").sortWithinPartitions("range")
+    return staged(ranges.mapInArrow(count, "gram long, count long"), "repeated-grams"), bits
 
 
 def _global_order(texts: DataFrame, words: int):
-    """Frequent n-grams, sorted, and the rank of each: twice as frequent, one rank later."""
-    counts = staged(_frequent_grams(texts, words).groupBy("gram").agg(F.sum("count").alias("count")), "frequent-grams")
-    total = counts.where("gram is null").agg(F.sum("count")).first()[0] or 0
-    least = max(LEAST_FREQUENT, total // MOST_FREQUENT + 1)
-    top = counts.where((F.col("count") >= least) & F.col("gram").isNotNull())
-    table = top.select("gram", F.floor(F.log2("count")).cast("int").alias("rank")).toArrow()
-    grams, ranks = (table.column(i).to_numpy() for i in range(2))
+    """The most frequent n-grams (first bits, sorted), their counts, and the number of bits."""
+    repeated, bits = _repeated_grams(texts, words)
+    sizes = repeated.groupBy(F.least("count", F.lit(1000)).alias("count")).agg(F.count(F.lit(1)).alias("grams")).collect()
+    least, taken = 1 << 62, 0
+    for row in sorted(sizes, reverse=True):
+        taken += row["grams"]
+        if taken > MOST_FREQUENT:
+            break
+        least = row["count"]
+    table = repeated.where(F.col("count") >= least).toArrow()
+    grams, counts = (table.column(i).to_numpy() for i in range(2))
     order = np.argsort(grams)
-    return texts.sparkSession.sparkContext.broadcast((grams[order], ranks[order]))
+    return texts.sparkSession.sparkContext.broadcast((grams[order], counts[order].astype(np.int32), bits))
 
 
-def in_order(grams: np.ndarray, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """A sorted set in the global order: by rank, then by hash."""
-    if not len(frequent):
+def in_order(grams: np.ndarray, frequent: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
+    """A sorted set in the global order: by count if frequent, then by hash."""
+    if not len(frequent) or not len(grams):
         return grams
-    at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
-    rank = np.where(frequent[at] == grams, ranks[at], 0)
-    return grams[np.argsort(rank, kind="stable")]
+    first = (grams.view(np.uint64) >> np.uint64(32 - bits)).view(np.int64)
+    at = np.minimum(np.searchsorted(frequent, first), len(frequent) - 1)
+    count = np.where(frequent[at] == first, counts[at], 0)
+    return grams[np.argsort(count, kind="stable")]
 
 
 def _sets(texts: DataFrame, words: int, order, threshold: int, whole: bool) -> DataFrame:
@@ -110,7 +140,6 @@ def _sets(texts: DataFrame, words: int, order, threshold: int, whole: bool) -> D
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        frequent, ranks = order.value
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
@@ -120,7 +149,7 @@ def _sets(texts: DataFrame, words: int, order, threshold: int, whole: bool) -> D
                     needed = -(-threshold * len(grams) // 100)
                     sizes.append(len(grams))
                     keys.append(xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63))
-                    grams = in_order(grams, frequent, ranks)
+                    grams = in_order(grams, *order.value)
                     sets.append(grams if whole else grams[: len(grams) - needed + 1])
                 ends = np.cumsum([0, *map(len, sets)])
                 grams = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets)))
