@@ -21,19 +21,18 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.common import numbered, renamed_back, staged, text_or_empty
 from adtally.llm.components import components
+from adtally.llm.packed_counts import repeated_hashes
 
 WORDS = 5
 THRESHOLD = 80  # percent
 # N-grams whose place in the global order follows their frequency. Others come first, by
 # hash; any common order gives the same links. This bounds what is broadcast: 12 bytes each.
 MOST_FREQUENT = 1 << 21
-CHUNK_GRAMS = 2_000_000
-DOCS_PER_RANGE = 1000
 BROADCAST_IDS = 2_000_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -57,60 +56,9 @@ def gram_set(text: str | None, words: int) -> np.ndarray:
     return np.unique((grams ^ (grams >> np.uint64(32))).view(np.int64))
 
 
-def _repeated_grams(texts: DataFrame, words: int) -> tuple[DataFrame, int]:
-    """``gram`` (its first bits) and ``count``, for each n-gram of two documents or more, and how many bits.
-
-    N-grams are dealt out by their first bits; of the others 32 are sent, packed, so the
-    shuffle costs four bytes for each.
-    """
-    bits = max(6, int(texts.count() / DOCS_PER_RANGE).bit_length())
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, size = [], 0
-
-        def dealt() -> pa.RecordBatch:
-            grams = np.sort(np.concatenate(sets).view(np.uint64))
-            ranges = (grams >> np.uint64(64 - bits)).astype(np.int64)
-            rest = (grams >> np.uint64(32 - bits)).astype(np.uint32)
-            starts = np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]])
-            parts = [part.tobytes() for part in np.split(rest, starts[1:])]
-            return pa.RecordBatch.from_arrays([pa.array(ranges[starts]), pa.array(parts, pa.binary())], names=["range", "part"])
-
-        for batch in batches:
-            for text in batch.column(1):
-                sets.append(gram_set(text.as_py(), words))
-                size += len(sets[-1])
-                if size > CHUNK_GRAMS:
-                    yield dealt()
-                    sets, size = [], 0
-        if size:
-            yield dealt()
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
-
-        def repeated() -> pa.RecordBatch:
-            rest, counts = np.unique(np.concatenate(parts), return_counts=True)
-            grams = (current << 32) + rest[counts > 1].astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[counts > 1])], names=["gram", "count"])
-
-        for batch in batches:
-            for number, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if number != current and parts:
-                    yield repeated()
-                    parts = []
-                current = number
-                parts.append(np.frombuffer(part.as_buffer(), np.uint32).copy())
-        if parts:
-            yield repeated()
-
-    ranges = texts.mapInArrow(deal, "range long, part binary").repartition("range").sortWithinPartitions("range")
-    return staged(ranges.mapInArrow(count, "gram long, count long"), "repeated-grams"), bits
-
-
 def _global_order(texts: DataFrame, words: int):
     """The most frequent n-grams (first bits, sorted), their counts, and the number of bits."""
-    repeated, bits = _repeated_grams(texts, words)
+    repeated, bits = repeated_hashes(texts.select("text"), lambda text: gram_set(text, words))
     sizes = repeated.groupBy(F.least("count", F.lit(1000)).alias("count")).agg(F.count(F.lit(1)).alias("grams")).collect()
     least, taken = 1 << 62, 0
     for row in sorted(sizes, reverse=True):
@@ -227,16 +175,25 @@ def ngram_components(
     filled = rows.where("size > 0 and id is not null")
     classes = filled.groupBy("key", "size").agg(F.min_by("grams", "id").alias("grams"), F.min("id").alias("id"))
 
+    def possible(x: str, y: str) -> Column:
+        """Whether sizes, and what follows this n-gram in both sets, allow enough overlap."""
+        sizes = [F.col(f"{side}.size") for side in (x, y)]
+        rest = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.place") for side in (x, y)))
+        return (100 * F.least(*sizes) >= threshold * F.greatest(*sizes)) & (
+            (100 + threshold) * rest >= threshold * (sizes[0] + sizes[1])
+        )
+
     at_gram = Window.partitionBy("gram").orderBy("size", "id")
+    member = F.struct("id", "size", "place")
     meetings = staged(
         classes.select("id", "size", F.posexplode("grams").alias("place", "gram"))
-        .select("*", *(F.lag("id", n).over(at_gram).alias(f"back{n}") for n in (1, 2)), F.lead("id").over(at_gram).alias("next"))
+        .select("*", *(F.lag(member, n).over(at_gram).alias(f"back{n}") for n in (1, 2)), F.lead("id").over(at_gram).alias("next"))
         .where("back1 is not null or next is not null")
         .drop("next"),
         "meetings",
     )
-    chain = meetings.select(F.col("id").alias("a"), F.explode(F.array("back1", "back2")).alias("b")).where("b is not null")
-    links = _links(chain, texts, words, order, threshold)
+    chain = meetings.select(member.alias("x"), F.explode(F.array("back1", "back2")).alias("y")).where(possible("x", "y"))
+    links = _links(chain.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), texts, words, order, threshold)
     labelled = meetings.join(components(links), F.col("id") == F.col("node"), "left")
     labelled = labelled.select("gram", "id", "size", "place", F.coalesce("root", "id").alias("label"))
 
@@ -244,14 +201,8 @@ def ngram_components(
     mixed = labelled.groupBy("gram").agg(F.mode("label", True).alias("main"), F.min("label").alias("l"), F.max("label").alias("h"))
     labelled = labelled.join(mixed.where("l <> h").select("gram", "main"), "gram")
     x, y = labelled.where("label <> main").alias("x"), labelled.alias("y")
-    sizes = [F.col(f"{side}.size") for side in "xy"]
-    rest = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.place") for side in "xy"))
-    possible = (
-        (F.col("x.label") != F.col("y.label"))
-        & (100 * F.least(*sizes) >= threshold * F.greatest(*sizes))
-        & ((100 + threshold) * rest >= threshold * (sizes[0] + sizes[1]))
-    )
-    across = x.join(y, (F.col("x.gram") == F.col("y.gram")) & possible)
+    apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.label") != F.col("y.label"))
+    across = x.join(y, apart & possible("x", "y"))
     more = _links(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), texts, words, order, threshold)
 
     roots = components(links.unionByName(more)).select(F.col("node").alias("id"), "root")

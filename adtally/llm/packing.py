@@ -12,6 +12,7 @@ window needs padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -115,33 +116,67 @@ def _cut(pieces: list[Piece], size: int) -> tuple[list[Piece], list[Piece]]:
     return pieces, []
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of whole texts as bytes, for tokenizers that split at white space and drop it.
 
     The ids of a text are then those of its words in a row, so each distinct word is
-    tokenised once and remembered (up to a limit, after which it starts afresh).
+    tokenised once and remembered here (up to a limit, after which it starts afresh).
+
+    Most new words are Latin letters and perhaps closing punctuation. If the tokenizer lowers
+    letters, splits them from punctuation and works on bytes, the BPE model alone gives the
+    same ids for them in a third of the time. Whether it does is tried on ``PROBES`` first.
     """
 
+    CLOSING = ",.;:!?"
+    PROBES = ["Hello,", "world", "ÄRGER!", "déjà", "señor?!", "x", "Wasser", "straße.", "Thanwhere;"]
+
     def __init__(self, definition: str, end_id: int, most_words: int = MOST_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = np.array([end_id], "<u4").tobytes()
+        self.model = self.tokenizer.model
+        self.end = array("I", [end_id]).tobytes()
         self.most_words = most_words
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        if len(self.known) > self.most_words:
-            self.known = {"": b""}
-        known = self.known
-        for first in range(0, len(texts), 256):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[first : first + 256]]
-            new = list({word for words in split for word in words if word not in known})
-            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
-            for words in split:
-                yield b"".join(map(known.__getitem__, words)) + self.end
+        # How byte-level models write a byte: printable ones as they are, others from U+0100 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = iter(range(256, 512))
+        self.letters = {byte: byte if byte in printable else next(others) for byte in range(256)}
+        self.by_letters = True
+        self.by_letters = all(self._by_letters(word) == self._in_full(word) for word in self.PROBES)
+        self.clear()
+        self[""] = b""
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._by_letters(word) if self.by_letters else self._in_full(word)
+        return ids
+
+    def _in_full(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _by_letters(self, word: str) -> bytes:
+        start = word.rstrip(self.CLOSING)
+        lower = start.lower()
+        # Letters up to U+0250 have one form only, so there is nothing to normalise.
+        if not lower.isalpha() or len(lower) > 100 or not (lower.isascii() or max(lower) < "\u0250"):
+            return self._in_full(word)
+        ids = self.get(lower)
+        if ids is None:
+            symbols = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.letters)
+            ids = self[lower] = array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+        if len(start) == len(word):
+            return ids
+        closing = word[len(start) :]
+        if closing not in self:
+            self[closing] = self._in_full(closing)
+        return ids + self[closing]
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > self.most_words:
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) + self.end
 
 
 _tokenizers: dict[tuple[int, int], WordTokenizer] = {}  # of this Python worker, kept between its tasks
@@ -205,8 +240,8 @@ def _packing_task(definition, window: int, end_id: int) -> Callable:
                 doc_ids = batch.column(0).to_pylist()
                 for first in range(0, len(doc_ids), 1024):
                     texts = batch.column(1).slice(first, 1024).to_pylist()
-                    for doc_id, ids in zip(doc_ids[first : first + 1024], tokenizer.encode(texts)):
-                        yield from packer.add(doc_id, ids)
+                    for doc_id, text in zip(doc_ids[first : first + 1024], texts):
+                        yield from packer.add(doc_id, tokenizer.encode(text))
             yield from packer.finish()
 
         for pieces in finished():

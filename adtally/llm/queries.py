@@ -14,9 +14,11 @@ from adtally.llm.common import read_corpus
 from adtally.llm.compression_rules import compression_rules
 from adtally.llm.credentials import BASE_KINDS, find_credentials
 from adtally.llm.exact_dedup import exact_duplicates
+from adtally.llm.language_model import score_language
 from adtally.llm.mixing import mix_sources
 from adtally.llm.ngram_join import ngram_components
 from adtally.llm.packing import pack_documents
+from adtally.llm.repeats import cut_repeats
 from adtally.llm.samples import fold, labelled_sample
 
 
@@ -104,3 +106,24 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the group it reaches by links of 85% equal four-word shingles."""
     return ngram_components(read_corpus(spark, folder), words=4, threshold=85)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its log probability under models of the corpus; a seventh is held out."""
+    docs = read_corpus(spark, folder).select("doc_id", "text").withColumn("held_out", fold("doc_id", 7) == 2)
+    return score_language(docs, F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how much of it stands earlier in the corpus, and a digest of the rest."""
+    found = cut_repeats(read_corpus(spark, folder).select("doc_id", "text"))
+    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.common import text_or_empty, with_results
+from adtally.llm.common import numbered, renamed_back, text_or_empty, with_results
 
 SAMPLE_ROWS = 6000
 SHORTEST_STEM = 4
@@ -277,3 +277,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         value += "_"
     out = docs.withColumn(value, score)
     return with_results(out, {"score": F.col(value), "predicted": (F.col(value) >= 0.5).cast("int")}).drop(value)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``model`` does not predict to be toxic, with their columns."""
+    plain, names = numbered(docs)
+    return renamed_back(score_toxicity(plain, model, names[text_col]).where("predicted = 0"), names)
