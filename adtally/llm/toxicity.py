@@ -133,7 +133,7 @@ class LexiconAutomaton:
 @dataclass
 class ToxicityModel:
     terms: list[str]
-    weights: list[float] = field(default_factory=lambda: [-4.0, 4.0, 1.0, 0.0])
+    weights: list[float] = field(default_factory=lambda: [-4.0, 4.0, 4.0, 0.0])
 
     def __post_init__(self):
         self._automaton: LexiconAutomaton | None = None
