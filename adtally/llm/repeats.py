@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.common import fresh_name, staged, text_or_empty, with_results
+from adtally.llm.common import fresh_name, text_or_empty, with_results
 from adtally.llm.packed_counts import repeated_hashes
 
 LENGTH = 100
@@ -106,22 +106,22 @@ def _contexts(bits, ranges: int, key_bits: int) -> Callable:
         found, size = [], 0
 
         def dealt() -> Iterator[pa.RecordBatch]:
-            order, row, place, length, key, data = (np.concatenate(part) for part in zip(*found))
+            order, row, place, length, key, whole, data = (np.concatenate(part) for part in zip(*found))
             sort = np.lexsort((place, row, order))
-            order, row, place, length, key, data = (x[sort] for x in (order, row, place, length, key, data))
-            whole = string_hashes(data, CONTEXT)[:, 0] * np.uint64(3)
+            order, row, place, length, key, whole, data = (x[sort] for x in (order, row, place, length, key, whole, data))
             edge = np.minimum(place, PLACES) * 1000 + np.minimum(length - place, LENGTH)
-            first = np.sort(np.unique(_mixed(whole + edge.astype(np.uint64)), return_index=True)[1])
+            first = np.sort(np.unique(_mixed(whole * np.uint64(3) + edge.astype(np.uint64)), return_index=True)[1])
             later = np.ones(len(place), bool)
             later[first] = False
             which, start, end = _spans(place[later], _inside(place[later], length[later]))
-            yield _result(row[later][which], start, end)
+            marks = [x.astype(np.int64).tobytes() for x in (row[later][which], start, end)]
+            yield _parcel(int(row[0] % ranges), marks)
             number = (key[first] % np.uint64(ranges)).astype(np.int64)
             by = np.argsort(number, kind="stable")
             cuts = np.flatnonzero(np.diff(number[by])) + 1
             for part in np.split(first[by], cuts):
                 blobs = [x[part].tobytes() for x in (key, order, row, place, length, data)]
-                yield _result([None], [int(key[part[0]] % np.uint64(ranges))], [0], [blobs])
+                yield _parcel(int(key[part[0]] % np.uint64(ranges)), blobs)
 
         for batch in batches:
             for order, row, text in zip(*(batch.column(i) for i in range(3))):
@@ -136,7 +136,8 @@ def _contexts(bits, ranges: int, key_bits: int) -> Callable:
                     # Rows without an id come last.
                     order = np.iinfo(np.int64).max if order.as_py() is None else order.as_py()
                     same = [np.full(len(place), x, np.int64) for x in (order, row.as_py(), len(raw))]
-                    found.append((same[0], same[1], place, same[2], key, data))
+                    whole = string_hashes(padded, CONTEXT)[place]
+                    found.append((same[0], same[1], place, same[2], key, whole, data))
                     size += data.size
                 if size > CHUNK_BYTES:
                     yield from dealt()
@@ -153,10 +154,13 @@ def _inside(place: np.ndarray, length: np.ndarray) -> np.ndarray:
     return (start >= 0) & (start + LENGTH <= length[:, None])
 
 
-def _result(rows, start, end, blobs=None) -> pa.RecordBatch:
-    columns = [pa.array(x, pa.int64()) for x in (rows, start, end)]
-    columns.append(pa.array(blobs if blobs else [None] * len(columns[0]), pa.list_(pa.binary())))
-    return pa.RecordBatch.from_arrays(columns, names=["row", "start", "end", "blobs"])
+def _parcel(number: int, blobs: list[bytes]) -> pa.RecordBatch:
+    """Either anchors to compare, or (three blobs) spans that are marked already."""
+    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([blobs], pa.list_(pa.binary()))], names=["range", "blobs"])
+
+
+def _result(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["row", "start", "end"])
 
 
 def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +186,14 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 mine = np.flatnonzero(inside[:, at])
                 marks[mine[np.unique(hashes[mine, at], return_index=True)[1]], at] = False
             which, start, stop = _spans(place, marks)
-            yield _result(row[which], start, stop).select(["row", "start", "end"])
+            yield _result(row[which], start, stop)
 
     current, parts = None, []
     for batch in batches:
         for number, blobs in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if len(blobs) == 3:
+                yield _result(*(np.frombuffer(blob, np.int64) for blob in blobs.as_py()))
+                continue
             if number != current and parts:
                 yield from compare(parts)
                 parts = []
@@ -238,15 +245,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     bits = context.broadcast(_filter_of(repeated.select(F.col("gram").alias("hash"))))
 
     ranges = max(8, docs.count() // 2000)
-    found = staged(
-        rows.select(F.col(id_col).cast("long"), row, text).mapInArrow(
-            _contexts(bits, ranges, key_bits), "row long, start long, end long, blobs array<binary>"
-        ),
-        "repeat-contexts",
+    dealt = rows.select(F.col(id_col).cast("long"), row, text).mapInArrow(
+        _contexts(bits, ranges, key_bits), "range long, blobs array<binary>"
     )
-    dealt = found.where("row is null").select(F.col("start").alias("range"), "blobs")
-    marked = dealt.repartition("range").sortWithinPartitions("range").mapInArrow(_compared, "row long, start long, end long")
-    spans = found.where("row is not null").select("row", "start", "end").unionByName(marked)
+    together = dealt.repartition(ranges, "range").sortWithinPartitions("range")
+    spans = together.mapInArrow(_compared, "row long, start long, end long")
     spans = spans.groupBy(F.col("row").alias("of_row")).agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
     out = rows.join(spans, F.col(row) == F.col("of_row"), "left")
     cut = F.pandas_udf(_cut, "n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
