@@ -10,7 +10,7 @@ the overlap counted so far, and a branch is left as soon as even a full match of
 remains could not reach the threshold.
 
 A large group of near copies would make a pair of every two members. Its members are linked
-in a chain first: each meets the one or two beside it at every n-gram, which connects nearly
+first: at every n-gram each meets the member before it and the first one, which connects nearly
 all of the group. After that only pairs between different components are candidates, all of
 them, so no link between components is lost. Equal sets count as one from the start.
 """
@@ -32,7 +32,7 @@ WORDS = 5
 THRESHOLD = 80  # percent
 # N-grams whose place in the global order follows their frequency. Others come first, by
 # hash; any common order gives the same links. This bounds what is broadcast: 12 bytes each.
-MOST_FREQUENT = 1 << 21
+MOST_FREQUENT = 3 << 20
 BROADCAST_IDS = 2_000_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -183,16 +183,18 @@ def ngram_components(
             (100 + threshold) * rest >= threshold * (sizes[0] + sizes[1])
         )
 
-    at_gram = Window.partitionBy("gram").orderBy("size", "id")
+    at_gram = Window.partitionBy("gram").orderBy("id")
     member = F.struct("id", "size", "place")
     meetings = staged(
         classes.select("id", "size", F.posexplode("grams").alias("place", "gram"))
-        .select("*", *(F.lag(member, n).over(at_gram).alias(f"back{n}") for n in (1, 2)), F.lead("id").over(at_gram).alias("next"))
-        .where("back1 is not null or next is not null")
+        .select("*", F.lag(member).over(at_gram).alias("back"), F.first(member).over(at_gram).alias("first"),
+                F.lead("id").over(at_gram).alias("next"))
+        .where("back is not null or next is not null")
         .drop("next"),
         "meetings",
     )
-    chain = meetings.select(member.alias("x"), F.explode(F.array("back1", "back2")).alias("y")).where(possible("x", "y"))
+    chain = meetings.select(member.alias("x"), F.explode(F.array("back", "first")).alias("y"))
+    chain = chain.where(possible("x", "y") & (F.col("x.id") != F.col("y.id")))
     links = _links(chain.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), texts, words, order, threshold)
     labelled = meetings.join(components(links), F.col("id") == F.col("node"), "left")
     labelled = labelled.select("gram", "id", "size", "place", F.coalesce("root", "id").alias("label"))
