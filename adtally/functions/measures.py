@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A 64-bit integer as the reports accept it: an optional minus sign and digits.
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
+# A decimal number: digits, perhaps a fraction and an exponent; no padding, suffix or NaN.
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
 
 def round_half_up(value: Column, scale: int = 1) -> Column:
     """Round a double half away from zero, judging ties on its shortest decimal text.
@@ -42,7 +45,8 @@ def long_or_fail(text: Column, what: str) -> Column:
 def double_or_fail(text: Column, what: str) -> Column:
     """Text as a double (``200``, ``2.5``, ``2.51``); text that is not a number fails the job."""
     failure = F.raise_error(F.concat(F.lit(f"bad {what}: "), text)).cast("double")
-    return F.coalesce(text.try_cast("double"), F.when(text.isNotNull(), failure))
+    number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.coalesce(number, F.when(text.isNotNull(), failure))
 
 
 def is_valid_long(text: Column) -> Column:

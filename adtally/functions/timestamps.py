@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 INSTANT_PATTERN = (
     r"^(\d{8}|\d{4}-\d{2}-\d{2}|\d{4}-\d{3})"
     r"(?:T(?:(\d{2}):(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})(\d{2})?)(\.\d{1,9})?)?"
-    r"(Z|[+-]\d{2}:?\d{2}|GMT(?:[+-]\d{1,2}(?::\d{2})?)?)?"
+    r"(Z|[+-]\d{2}:?\d{2}|GMT[+-]\d{1,2}(?::\d{2})?)?"
     r"(?:\[([A-Za-z][A-Za-z0-9_+\-]*(?:/[A-Za-z0-9_+\-]+)*)\])?$"
 )
 
@@ -55,8 +55,6 @@ _REWRITES = (
     (r"T::\|.*$", "T00:00:00Z"),
     # time without seconds
     (r"(T\d{2}:\d{2}):(?=[.|])", "$1:00"),
-    # GMT alone is UTC
-    (r"\|GMT\|", "|Z|"),
     # GMT+1 -> GMT+01 (one capture group, so "$10" is group 1 then a zero)
     (r"\|GMT([+-])(?=\d[:|])", "|GMT$10"),
     # GMT+01 -> +01:00
@@ -152,6 +150,15 @@ def in_instant_range(instant: Column, lo: Column, hi: Column, hi_inclusive: bool
 
 def utc_day(instant: Column) -> Column:
     """The UTC calendar day (DATE) of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(instant) / F.lit(_MICROS_PER_DAY)).cast("int")
-    )
+    return F.date_from_unix_date(whole_periods(instant, _MICROS_PER_DAY).cast("int"))
+
+
+# Days added before dividing, so that every instant from year 1 on is positive: integer
+# division then rounds down, and no digit is lost as it would be in a double.
+_SHIFT_DAYS = 800_000
+
+
+def whole_periods(instant: Column, micros: int) -> Column:
+    """Whole periods (a day, or a part that divides it) from 1970 to ``instant``, rounded down."""
+    shift = _SHIFT_DAYS * _MICROS_PER_DAY
+    return F.call_function("div", F.unix_micros(instant) + F.lit(shift), F.lit(micros)) - F.lit(shift // micros)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import round_half_up
-from adtally.functions.timestamps import instant_or_fail, utc_day
+from adtally.functions.timestamps import instant_or_fail, utc_day, whole_periods
 from adtally.operators.aggregates import ad_price_per_key, exact_sum, site_impression_stats
 from adtally.operators.cleaning import in_whole_days
 from adtally.plans.oracle import instant_sql, round1_sql
@@ -22,8 +22,14 @@ from adtally.schemas import REPORT_END, REPORT_START
 
 
 def exact_double_sum(values: Column) -> Column:
-    """Sum of doubles taken as exact decimals, so the total is independent of row order."""
-    return F.sum(values.cast("decimal(38,18)")).cast("double")
+    """Sum of doubles taken as exact decimals, so the total is independent of row order.
+
+    A value or total of 1e20 or more does not fit and fails the job, in ANSI mode or not.
+    """
+    too_large = F.raise_error(F.lit("revenue too large for an exact total")).cast("decimal(38,18)")
+    exact = F.coalesce(values.try_cast("decimal(38,18)"), F.when(values.isNotNull(), too_large))
+    total = F.coalesce(F.sum(exact), F.when(F.count(values) > 0, too_large))
+    return total.cast("double")
 
 
 def total_revenue(ads: DataFrame, placements: DataFrame) -> DataFrame:
@@ -329,7 +335,7 @@ def hourly_published_counts(placements: DataFrame) -> DataFrame:
     """
     micros_per_hour = 3_600_000_000
     instant = instant_or_fail(F.col("publishedDate"))
-    hour = F.timestamp_micros(F.floor(F.unix_micros(instant) / F.lit(micros_per_hour)) * F.lit(micros_per_hour))
+    hour = F.timestamp_micros(whole_periods(instant, micros_per_hour) * F.lit(micros_per_hour))
     return (
         placements.where(F.col("publishedDate").isNotNull())
         .select(hour.alias("hour"))

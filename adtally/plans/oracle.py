@@ -14,7 +14,7 @@ def instant_sql(col: str) -> str:
     rx = (
         r"^(\d{8}|\d{4}-\d{2}-\d{2}|\d{4}-\d{3})"
         r"(?:T(?:(\d{2}):(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})(\d{2})?)(\.\d{1,9})?)?"
-        r"(Z|[+-]\d{2}:?\d{2}|GMT(?:[+-]\d{1,2}(?::\d{2})?)?)?"
+        r"(Z|[+-]\d{2}:?\d{2}|GMT[+-]\d{1,2}(?::\d{2})?)?"
         r"(?:\[([A-Za-z][A-Za-z0-9_+\-]*(?:/[A-Za-z0-9_+\-]+)*)\])?$"
     )
 

@@ -16,10 +16,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.sources.landing import typed_placements, with_first_lines_dropped
 
+# Age, next to the newest file seen, from which a stream would ignore a new file. Copies can
+# keep old timestamps, so it lies far beyond any delay; the driver remembers the names of
+# files for that long.
+OLDEST_FILE = "3650d"
+
 
 def placement_file_stream(spark: SparkSession, watched: str, files_per_batch: int = 100) -> DataFrame:
-    """Typed placements from files landing in ``watched``, as a streaming DataFrame."""
-    raw = spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(watched)
+    """Typed placements from files landing anywhere below ``watched``, as a streaming DataFrame.
+
+    Files are read however old their timestamps are: see :data:`OLDEST_FILE`.
+    """
+    raw = (
+        spark.readStream.format("text")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", OLDEST_FILE)
+        .option("recursiveFileLookup", True)
+        .load(watched)
+    )
     return typed_placements(with_first_lines_dropped(raw, split=True).select("fields"))
 
 

@@ -42,11 +42,13 @@ from adtally.operators.derived import order_by_key, round_measure, with_average
 from adtally.operators.joins import join_site_names
 from adtally.plans.reports import ad_revenue_from_totals
 from adtally.schemas import PLACEMENTS_DDL, REPORT_END, REPORT_START
+from adtally.streaming.placements import OLDEST_FILE
 
 
 def placement_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Placements (the ``siteads`` columns) from Parquet files arriving in ``folder``."""
-    return spark.readStream.schema(PLACEMENTS_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    source = spark.readStream.schema(PLACEMENTS_DDL).option("maxFilesPerTrigger", files_per_batch)
+    return source.option("maxFileAge", OLDEST_FILE).option("recursiveFileLookup", True).parquet(folder)
 
 
 DELTA_RING = 20
