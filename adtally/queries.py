@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adtally.functions.timestamps import instant_or_fail
 from adtally.operators import aggregates as agg
 from adtally.operators import cleaning, derived, joins
-from adtally.plans import analytics, quality, reports
+from adtally.plans import analytics, quality, rankings, reports
 from adtally.plans.oracle import instant_sql, round1_sql
 from adtally.sources.tables import read_ads, read_landing_lines, read_placements, read_sites
 
@@ -155,6 +155,28 @@ def ad_site_reach(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.ad_site_reach(read_placements(spark, folder))
 
 
+# Rankings and spreads.
+
+def site_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.site_revenue_share(read_ads(spark, folder), read_placements(spark, folder))
+
+
+def top_ads_per_site(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_ads_per_site(read_ads(spark, folder), read_placements(spark, folder))
+
+
+def site_impression_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.site_impression_percentiles(read_placements(spark, folder))
+
+
+def resent_placement_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.resent_placement_revenue(read_ads(spark, folder), read_placements(spark, folder))
+
+
+def ad_live_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.ad_live_periods(read_placements(spark, folder))
+
+
 # Data-quality listings over the landing lines.
 
 def rejected_ad_lines(spark: SparkSession, folder: str) -> DataFrame:
