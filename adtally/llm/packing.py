@@ -122,13 +122,14 @@ class WordTokenizer(dict):
     The ids of a text are then those of its words in a row, so each distinct word is
     tokenised once and remembered here (up to a limit, after which it starts afresh).
 
-    Most new words are Latin letters and perhaps closing punctuation. If the tokenizer lowers
+    Most new words are Latin letters and perhaps closing punctuation or symbols. If the tokenizer lowers
     letters, splits them from punctuation and works on bytes, the BPE model alone gives the
     same ids for them in a third of the time. Whether it does is tried on ``PROBES`` first.
     """
 
-    CLOSING = ",.;:!?"
+    CLOSING = ",.;:!?#*$%&|<>"
     PROBES = ["Hello,", "world", "ÄRGER!", "déjà", "señor?!", "x", "Wasser", "straße.", "Thanwhere;"]
+    PROBES += [f"Word{mark}" for mark in CLOSING] + [f"word,{CLOSING}", "word***", "word.%%%"]
 
     def __init__(self, definition: str, end_id: int, most_words: int = MOST_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
