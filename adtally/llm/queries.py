@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm import quality_cnn, toxicity
+from adtally.llm import compression_rules, quality_cnn, toxicity
 from adtally.llm.common import read_corpus
-from adtally.llm.compression_rules import compression_rules
 from adtally.llm.credentials import BASE_KINDS, find_credentials
 from adtally.llm.exact_dedup import exact_duplicates
 from adtally.llm.language_model import score_language
@@ -43,9 +42,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, counts over its text and whether the compression rules keep it."""
+    """For each document, counts over its text and whether the compression rules keep it.
+
+    The limits are fitted to labelled texts; a third is held out.
+    """
     docs = read_corpus(spark, folder).select("doc_id", "text")
-    return compression_rules(docs).select(
+    held_out = fold("doc_id", 3) == 1
+    labels = read_corpus(spark, folder, "labels")
+    sample = labelled_sample(docs, labels, "quality", held_out, compression_rules.SAMPLE_ROWS)
+    limits = compression_rules.fit_limits(sample)
+    return compression_rules.compression_rules(docs, limits=limits).select(
         "doc_id",
         "n_words",
         "word_chars",
