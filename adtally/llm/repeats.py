@@ -4,7 +4,9 @@ A passage counts from ``LENGTH`` bytes on. Every window of that length is repres
 its anchor, the 32-byte string in it with the smallest hash, so equal windows have equal
 anchors at equal places. Anchors that occur once cannot lie in a repeat and are dropped;
 the others meet, with the bytes around them, in the task of their hash, where the windows
-are compared and all but the first of equal ones are marked.
+are compared and all but the first of equal ones are marked. The surroundings of an anchor
+that occurs very often would not fit one task, so there each window goes to the task of its
+own hash.
 
 What grows with the corpus is dealt out by hash and packed. Before it is sent, each task
 keeps one of the surroundings that are equal, the first, so copies in their thousands shrink
@@ -31,7 +33,7 @@ PLACES = LENGTH - ANCHOR + 1  # of an anchor in a window
 CONTEXT = 2 * LENGTH - ANCHOR  # bytes of all windows around an anchor
 FILTER_BITS = 1 << 27  # of the map of repeated anchors that is broadcast: 16 MB
 CHUNK_BYTES = 8_000_000
-COMPARED = 20_000  # anchors compared at a time, unless one anchor has more occurrences
+COMPARED = 20_000  # anchors compared at a time; windows of one with more occurrences are dealt out singly
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -100,7 +102,17 @@ def _spans(places: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return which, start + first, start + last + LENGTH
 
 
-def _contexts(bits, ranges: int, key_bits: int) -> Callable:
+def _window_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of each window around each anchor, together with its place there."""
+    places = np.arange(PLACES, dtype=np.uint64) * np.uint64(_BASE)
+    parts = [_mixed(string_hashes(data[i : i + 5000], LENGTH) + places) for i in range(0, len(data), 5000)]
+    return np.concatenate(parts)
+
+
+def _contexts(bits, frequent, ranges: int, key_bits: int) -> Callable:
+    """Deals out the surroundings of repeated anchors. ``frequent`` holds the sorted first bits of
+    anchors whose windows are dealt out singly."""
+
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = bits.value
         found, size = [], 0
@@ -116,6 +128,12 @@ def _contexts(bits, ranges: int, key_bits: int) -> Callable:
             which, start, end = _spans(place[later], _inside(place[later], length[later]))
             marks = [x.astype(np.int64).tobytes() for x in (row[later][which], start, end)]
             yield _parcel(int(row[0] % ranges), marks)
+            often = np.isin(key[first] >> np.uint64(32 - key_bits), frequent.value)
+            if often.any():
+                yield from single_windows(*(x[first[often]] for x in (order, row, place, length, data)))
+                first = first[~often]
+            if not len(first):
+                return
             number = (key[first] % np.uint64(ranges)).astype(np.int64)
             by = np.argsort(number, kind="stable")
             cuts = np.flatnonzero(np.diff(number[by])) + 1
@@ -123,6 +141,23 @@ def _contexts(bits, ranges: int, key_bits: int) -> Callable:
                 blobs = [x[part].tobytes() for x in (key, order, row, place, length, data)]
                 yield _parcel(int(key[part[0]] % np.uint64(ranges)), blobs)
 
+        def single_windows(order, row, place, length, data) -> Iterator[pa.RecordBatch]:
+            """The first of equal windows to the task of its hash; the others are marked at once."""
+            marks = _inside(place, length)
+            which, at = np.nonzero(marks)
+            window, first = np.unique(_window_hashes(data)[marks], return_index=True)
+            which, at = which[first], at[first]
+            marks[which, at] = False
+            later, start, end = _spans(place, marks)
+            yield _parcel(int(row[0] % ranges), [x.astype(np.int64).tobytes() for x in (row[later], start, end)])
+            number = (window % np.uint64(ranges)).astype(np.int64)
+            by = np.lexsort((which, number))
+            for part in np.split(by, np.flatnonzero(np.diff(number[by])) + 1):
+                if len(part):
+                    mine = which[part]
+                    start = place[mine] - (PLACES - 1) + at[part]
+                    yield _parcel(int(number[part[0]]), [x.tobytes() for x in (window[part], order[mine], row[mine], start)])
+
         for batch in batches:
             for order, row, text in zip(*(batch.column(i) for i in range(3))):
                 raw = text.as_py().encode("utf-8", "surrogatepass")
@@ -155,7 +190,7 @@ def _inside(place: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 def _parcel(number: int, blobs: list[bytes]) -> pa.RecordBatch:
-    """Either anchors to compare, or (three blobs) spans that are marked already."""
+    """Anchors to compare, or (four blobs) single windows, or (three) spans that are marked already."""
     return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([blobs], pa.list_(pa.binary()))], names=["range", "blobs"])
 
 
@@ -163,10 +198,24 @@ def _result(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["row", "start", "end"])
 
 
+def _repeated_windows(parts: list) -> pa.RecordBatch:
+    """All but the first of equal windows."""
+    kinds = [np.uint64, np.int64, np.int64, np.int64]
+    window, order, row, start = (np.concatenate([np.frombuffer(part[i], kind) for part in parts]) for i, kind in enumerate(kinds))
+    sort = np.lexsort((start, row, order, window))
+    later = sort[1:][window[sort[1:]] == window[sort[:-1]]]
+    return _result(row[later], start[later], start[later] + LENGTH)
+
+
 def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks the windows that equal an earlier one with the same anchor."""
 
-    def compare(parts: list) -> Iterator[pa.RecordBatch]:
+    def compare(found: list) -> Iterator[pa.RecordBatch]:
+        if windows := [part for part in found if len(part) == 4]:
+            yield _repeated_windows(windows)
+        parts = [part for part in found if len(part) == 6]
+        if not parts:
+            return
         kinds = [np.uint64, np.int64, np.int64, np.int64, np.int64, np.uint8]
         columns = [np.concatenate([np.frombuffer(part[i], kind) for part in parts]) for i, kind in enumerate(kinds)]
         columns[5] = columns[5].reshape(-1, CONTEXT)
@@ -243,10 +292,12 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     context = docs.sparkSession.sparkContext
     repeated, key_bits = repeated_hashes(rows.select(text), lambda whole: anchors(whole.encode("utf-8", "surrogatepass"))[1])
     bits = context.broadcast(_filter_of(repeated.select(F.col("gram").alias("hash"))))
+    often = repeated.where(F.col("count") > COMPARED).select("gram").toArrow().column(0).to_numpy()
+    frequent = context.broadcast(np.sort(often).astype(np.uint64))
 
     ranges = max(8, docs.count() // 2000)
     dealt = rows.select(F.col(id_col).cast("long"), row, text).mapInArrow(
-        _contexts(bits, ranges, key_bits), "range long, blobs array<binary>"
+        _contexts(bits, frequent, ranges, key_bits), "range long, blobs array<binary>"
     )
     together = dealt.repartition(ranges, "range").sortWithinPartitions("range")
     spans = together.mapInArrow(_compared, "row long, start long, end long")

@@ -1,9 +1,16 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from adtally.llm import repeats
 from adtally.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from adtally.llm.ngram_join import drop_near_duplicates, gram_set, ngram_components
 from adtally.llm.repeats import LENGTH, anchors, cut_repeats
@@ -79,7 +86,28 @@ def test_equal_windows_have_equal_anchors():
     assert not len(anchors(window[: LENGTH - 1])[0])
 
 
-def test_repeats_match_brute_force(make_docs, odd_rows):
+def test_no_task_gets_all_surroundings_of_a_frequent_anchor():
+    # Random letters around one shared string, which holds an anchor.
+    rng, shared = random.Random(4), "one string that stands in every row of this made-up table, " * 2
+    texts = ["".join(rng.choices("abcdefgh", k=150)) + shared + "".join(rng.choices("abcdefgh", k=150)) for _ in range(300)]
+    keys, counts = np.unique(np.concatenate([anchors(text.encode())[1] for text in texts]), return_counts=True)
+    common = np.sort(keys[counts > 100] >> np.uint64(32 - 6))
+    assert len(common)
+    every = SimpleNamespace(value=np.full(repeats.FILTER_BITS // 64, ~np.uint64(0)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(range(300)), pa.array(texts)], names=["id", "row", "text"])
+    rows = Counter()
+    for parcel in repeats._contexts(every, SimpleNamespace(value=common), 50, 6)([batch]):
+        for number, blobs in zip(*(parcel.column(i).to_pylist() for i in range(2))):
+            if len(blobs) == 6:
+                rows.update(np.frombuffer(blobs[0], np.uint64).tolist())
+            if len(blobs) == 4:
+                rows[number] += len(blobs[0]) // 8 // repeats.PLACES
+    assert max(rows.values()) < 100
+
+
+@pytest.mark.parametrize("compared", [repeats.COMPARED, 5])
+def test_repeats_match_brute_force(make_docs, odd_rows, monkeypatch, compared):
+    monkeypatch.setattr(repeats, "COMPARED", compared)  # at 5 the windows of many anchors go out singly
     seen, want = set(), {}
     for i, text, _ in sorted(odd_rows):
         raw = (text or "").encode()
