@@ -54,14 +54,14 @@ def renamed_back(df: DataFrame, names: dict[str, str]) -> DataFrame:
     return df.select(*(F.col(new).alias(old) for old, new in names.items()))
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """``df`` written once to a new folder under ``spark.checkpoint.dir`` and read back.
 
     Cuts the lineage: what was computed is on shared storage, so a lost executor
     costs no recomputation and later readers all see the same rows.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

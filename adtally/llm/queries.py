@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from adtally.llm import compression_rules, quality_cnn, toxicity
 from adtally.llm.common import read_corpus
 from adtally.llm.credentials import BASE_KINDS, find_credentials
+from adtally.llm.decontamination import mark_contamination
 from adtally.llm.exact_dedup import exact_duplicates
+from adtally.llm.fill_in_middle import fill_in_middle, restored_text
 from adtally.llm.language_model import score_language
 from adtally.llm.mixing import mix_sources
 from adtally.llm.ngram_join import ngram_components
 from adtally.llm.packing import pack_documents
 from adtally.llm.repeats import cut_repeats
 from adtally.llm.samples import fold, labelled_sample
+from adtally.llm.token_alignment import align_tokens
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +136,41 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how it is cut into a fill-in-the-middle example, with digests of the
+    example and of the text restored from it."""
+    examples = fill_in_middle(read_corpus(spark, folder).select("doc_id", "text"))
+    return examples.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how many of its words lie in passages of benchmark items, and of which."""
+    docs = read_corpus(spark, folder).select("doc_id", "text")
+    found = mark_contamination(docs, read_corpus(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how the tokens of two tokenizers correspond, with a digest of the groups."""
+    found = align_tokens(read_corpus(spark, folder))
+    groups = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256")
+    )
