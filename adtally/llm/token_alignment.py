@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm import token_fragments as tf
@@ -29,6 +29,7 @@ from adtally.llm.common import staged, text_or_empty
 
 LONG_TEXT = 1 << 20  # characters of a text that one task tokenises at once
 FRAGMENTS_AT_ONCE = 8
+TEXTS_AT_ONCE = 250
 CHUNK_PAIRS = 2_000_000
 MOST_PAIRS = 4_000_000  # pairs whose counts are broadcast at once: 16 bytes each
 
@@ -39,7 +40,8 @@ FIRST_CUT = re.compile(r"[A-Za-z][ ,.;:!?]")
 SECOND_CUT = re.compile(r"\S \S")
 
 ALIGNED = "doc_id long, a binary, b binary, steps binary"
-MEASURED = "n_a long, n_b long, n_groups long, n_links long, groups string"
+MEASURED_NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+MEASURED = " long, ".join(MEASURED_NAMES) + " string"
 
 
 class TokenizerPair:
@@ -170,8 +172,8 @@ def _aligned_texts(shared, kind: type) -> Callable:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenizerPair(*shared.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part, found = batch.slice(first, 500), []
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part, found = batch.slice(first, TEXTS_AT_ONCE), []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     tokens = pair.tokens(f" {text}", f" {text}") if text else None
                     found.append((doc_id, tokens and tf.Closed(tokens.a, tokens.b, tf.steps_of(tokens.a_ends, tokens.b_ends))))
@@ -243,41 +245,41 @@ def _documents_by_pair(aligned: DataFrame, kind: type) -> DataFrame:
     return staged(found.withColumn("highest", F.max("documents").over(of_id)), "token-pairs")
 
 
-def _link_sums(aligned: DataFrame, counts: DataFrame, kind: type) -> Column:
-    """For each text, what its links among ``counts`` add up to, and how many are their id's best."""
+def _link_sums(counts: DataFrame, kind: type) -> Callable:
+    """Adds, for each text, what its links among ``counts`` sum up to and how many are their id's best."""
     table = counts.select("pair", "documents", (F.col("documents") == F.col("highest")).alias("best")).toArrow()
     pairs, documents, best = (table.column(i).to_numpy() for i in range(3))
     order = np.argsort(pairs)
-    shared = aligned.sparkSession.sparkContext.broadcast((pairs[order], documents[order], best[order]))
+    shared = counts.sparkSession.sparkContext.broadcast((pairs[order], documents[order], best[order]))
 
-    def sums(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, documents, best = shared.value
-        for columns in batches:
-            rows = []
-            for text in zip(*columns):
-                mine = np.sort(_pairs(_tokens(text, kind)))
-                at = np.minimum(np.searchsorted(known, mine), max(len(known) - 1, 0))
-                at = at[known[at] == mine] if len(known) else at[:0]
-                rows.append((int(best[at].sum()), int(documents[at].sum())))
-            yield pd.DataFrame(rows, columns=["n_best", "count_sum"])
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part, sums = batch.slice(first, TEXTS_AT_ONCE), []
+                for *text, n_best, count_sum in zip(*(part.column(i) for i in range(1, 6))):
+                    mine = np.sort(_pairs(_tokens((x.as_buffer() for x in text), kind)))
+                    at = np.minimum(np.searchsorted(known, mine), max(len(known) - 1, 0))
+                    at = at[known[at] == mine] if len(known) else at[:0]
+                    sums.append((n_best.as_py() + int(best[at].sum()), count_sum.as_py() + int(documents[at].sum())))
+                columns = [*part.columns[:4], *(pa.array(column, pa.int64()) for column in zip(*sums))]
+                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names)
 
-    return F.pandas_udf(sums, "n_best long, count_sum long")("a", "b", "steps")
+    return add
 
 
-def _measured(kind: type, sizes: list[int]) -> Callable:
+def _measured(kind: type, ids: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Numbers of tokens, groups and links of each text, and its groups as text."""
-
-    def measure(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        names = [np.array([f"{number}{end}" for number in range(max(sizes))], object) for end in ",|;"]
-        for columns in batches:
-            rows = []
-            for text in zip(*columns):
-                tokens = _tokens(text, kind)
-                groups = int((tokens.steps == tf.BOTH).sum())
-                rows.append((len(tokens.a), len(tokens.b), groups, len(tokens.steps), tf.group_text(tokens, names)))
-            yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups"])
-
-    return measure
+    names = [np.array([f"{number}{end}" for number in range(ids)], object) for end in ",|;"]
+    for batch in batches:
+        rows = []
+        for text in zip(*(batch.column(i) for i in range(1, 4))):
+            tokens = _tokens((x.as_buffer() for x in text), kind)
+            groups = int((tokens.steps == tf.BOTH).sum())
+            rows.append((len(tokens.a), len(tokens.b), groups, len(tokens.steps), tf.group_text(tokens, names)))
+        *numbers, texts = zip(*rows)
+        columns = [batch.column(0), *(pa.array(x, pa.int64()) for x in numbers), *batch.columns[4:], pa.array(texts)]
+        yield pa.RecordBatch.from_arrays(columns, names=MEASURED_NAMES)
 
 
 def align_tokens(
@@ -318,13 +320,10 @@ def align_tokens(
     counts = _documents_by_pair(aligned, kind)
     # As a rule all counts fit one broadcast. If not, the texts are read once for each part of them.
     parts = max(1, -(-counts.count() // most_pairs))
-    n_best, count_sum = F.lit(0).cast("long"), F.lit(0).cast("long")
+    none = F.lit(0).cast("long")
+    aligned = aligned.withColumns({"n_best": none, "count_sum": none})
     for part in range(parts):
-        mine = counts.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part)
-        aligned = aligned.withColumns({"n_best": n_best, "count_sum": count_sum, "sums": _link_sums(aligned, mine, kind)})
+        add = _link_sums(counts.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part), kind)
         if part < parts - 1:
-            aligned = staged(aligned, "link-sums", "zstd")
-        n_best, count_sum = F.col("n_best") + F.col("sums.n_best"), F.col("count_sum") + F.col("sums.count_sum")
-    measured = F.pandas_udf(_measured(kind, sizes), MEASURED)
-    found = aligned.select("doc_id", measured("a", "b", "steps").alias("m"), n_best.alias("n_best"), count_sum.alias("count_sum"))
-    return found.select("doc_id", "m.n_a", "m.n_b", "m.n_groups", "m.n_links", "n_best", "count_sum", "m.groups")
+            aligned = staged(aligned.mapInArrow(add, f"{ALIGNED}, n_best long, count_sum long"), "link-sums", "zstd")
+    return aligned.mapInArrow(lambda batches: _measured(kind, max(sizes), add(batches)), MEASURED)
