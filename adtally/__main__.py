@@ -3,10 +3,12 @@
     python -m adtally published-count --placements DIR --output DIR [--start T] [--end T]
     python -m adtally ad-revenue --ads DIR --placements DIR --output DIR
     python -m adtally site-avg-impressions --sites DIR --placements DIR --output DIR
+    python -m adtally all-reports --tables DIR --output DIR [--start T] [--end T] [--ads-columns A,B,C] ...
     python -m adtally query NAME --tables DIR [--output DIR]
 
 The jobs read folders of raw landing files and replace the output folder with a
-comma-separated report. ``query`` runs any function of ``adtally.queries`` over a
+comma-separated report. ``all-reports`` writes the three reports over Parquet tables, whose
+columns may have other names. ``--no-header`` leaves the header line out of any report. ``query`` runs any function of ``adtally.queries`` over a
 folder of Parquet tables and writes it as comma-separated text, or prints the first
 rows without ``--output``. Under ``spark-submit`` the cluster's session is used;
 otherwise a local one is started with the recommended settings.
@@ -21,9 +23,10 @@ from pyspark.sql import SparkSession
 
 from adtally import queries
 from adtally.plans import jobs
-from adtally.schemas import REPORT_END, REPORT_START
+from adtally.schemas import ADS_LAYOUT, PLACEMENTS_LAYOUT, REPORT_END, REPORT_START, SITES_LAYOUT, TableColumns
 from adtally.session import RECOMMENDED_CONF
 from adtally.sources.sinks import csv_sink
+from adtally.sources.tables import read_table
 
 
 def _session() -> SparkSession:
@@ -60,6 +63,15 @@ def main(argv: list[str] | None = None) -> int:
     average.add_argument("--sites", required=True)
     average.add_argument("--placements", required=True)
     average.add_argument("--output", required=True)
+    every = commands.add_parser("all-reports", help="the three reports over a folder of Parquet tables")
+    every.add_argument("--tables", required=True)
+    every.add_argument("--output", required=True)
+    every.add_argument("--start", default=REPORT_START)
+    every.add_argument("--end", default=REPORT_END)
+    for table, layout in (("ads", ADS_LAYOUT), ("sites", SITES_LAYOUT), ("placements", PLACEMENTS_LAYOUT)):
+        every.add_argument(f"--{table}-columns", default=",".join(layout), help="names in this order, comma-separated")
+    for report in (count, revenue, average, every):
+        report.add_argument("--no-header", dest="header", action="store_false")
     query = commands.add_parser("query", help="a query over a folder of Parquet tables")
     query.add_argument("name", choices=_query_names())
     query.add_argument("--tables", required=True)
@@ -68,11 +80,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = _session()
     if args.command == "published-count":
-        jobs.published_count_job(spark, args.placements, args.output, args.start, args.end)
+        jobs.published_count_job(spark, args.placements, args.output, args.start, args.end, args.header)
     elif args.command == "ad-revenue":
-        jobs.ad_revenue_job(spark, args.ads, args.placements, args.output)
+        jobs.ad_revenue_job(spark, args.ads, args.placements, args.output, args.header)
     elif args.command == "site-avg-impressions":
-        jobs.site_avg_impressions_job(spark, args.sites, args.placements, args.output)
+        jobs.site_avg_impressions_job(spark, args.sites, args.placements, args.output, args.header)
+    elif args.command == "all-reports":
+        names = TableColumns(*(tuple(x.split(",")) for x in (args.ads_columns, args.sites_columns, args.placements_columns)))
+        tables = (read_table(spark, args.tables, name) for name in ("ads", "sites", "siteads"))
+        jobs.all_reports_job(*tables, args.output, names, args.start, args.end, args.header)
     else:
         result = getattr(queries, args.name)(spark, args.tables)
         if args.output:

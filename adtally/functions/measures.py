@@ -35,18 +35,26 @@ def measure_text(value: Column, scale: int = 1) -> Column:
     return F.when(rounded.isNotNull(), F.format_string(f"%.{scale}f", rounded))
 
 
+def parse_long(text: Column) -> Column:
+    """Text as a 64-bit integer; null if it is not one."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+
+
+def parse_double(text: Column) -> Column:
+    """Text as a double; null if it is not a decimal number."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def long_or_fail(text: Column, what: str) -> Column:
     """Text as a 64-bit integer; any non-null text that is not one fails the job."""
-    number = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
     failure = F.raise_error(F.concat(F.lit(f"bad {what}: "), text)).cast("bigint")
-    return F.coalesce(number, F.when(text.isNotNull(), failure))
+    return F.coalesce(parse_long(text), F.when(text.isNotNull(), failure))
 
 
 def double_or_fail(text: Column, what: str) -> Column:
     """Text as a double (``200``, ``2.5``, ``2.51``); text that is not a number fails the job."""
     failure = F.raise_error(F.concat(F.lit(f"bad {what}: "), text)).cast("double")
-    number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.coalesce(number, F.when(text.isNotNull(), failure))
+    return F.coalesce(parse_double(text), F.when(text.isNotNull(), failure))
 
 
 def is_valid_long(text: Column) -> Column:

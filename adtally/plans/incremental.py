@@ -1,121 +1,125 @@
-"""Per-ad revenue kept current by merging each newly arrived day of placement files.
-
-Placement files land in ``arrived=YYYY-MM-DD`` folders, one day at a time. For
-each new day the day's kept placement lines are summed per ad and added to the
-stored totals (existing ads add up, new ads are inserted). The new totals are
-written to one of two snapshot slots, ``totals/slot=0`` and ``totals/slot=1``,
-alternating, so the previous totals stay intact while the new ones are written
-and storage holds at most two copies. Each day reads the previous totals back from
-storage, so lineage never grows. A ledger table records each merged day and its
-slot after the snapshot has committed, so a restart skips days already merged and
-redoes a day whose merge was interrupted — never counting a day twice.
-
-The revenue report is then read from the latest snapshot and the current ad
-files, with the same rules as the file-based revenue job.
+"""Per-ad revenue kept current by merging placement files one delivery at a time.
+
+Stored below the state folder, as one release (see :mod:`adtally.sources.releases`):
+
+* ``totals`` – impressions and kept lines of each ad;
+* ``file_totals`` – the same for each ad within each file, so that a file can be taken back;
+* ``files`` – the names of merged and of withdrawn files.
+
+All three change together, so a job that stops has merged a file or has not. Files are known by
+their names below the placement folder: one that comes late for a day already merged counts once,
+and merging or withdrawing a file again changes nothing. A merge reads new files only, and a
+withdrawal reads none. The revenue report is read from the totals and the current ad files, with
+the rules of the file-based revenue job.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import long_or_fail
-from adtally.operators.aggregates import impressions_by_ad
+from adtally.operators.aggregates import exact_sum
 from adtally.plans import reports
-from adtally.sources.landing import csv_scan, placement_fields, typed_ads
+from adtally.schemas import PLACEMENTS_LAYOUT
+from adtally.sources.landing import csv_scan, name_below, split_fields, typed_ads, with_first_lines_dropped
+from adtally.sources.releases import Release, current_release, publish
+from adtally.sources.sinks import kept_rows
 
+FILES_AT_ONCE = 10_000
+# Deliveries add folders to the tables that only grow; at this many a table is written anew as one.
+MOST_FOLDERS = 50
 
-def _ledger_path(state_root: str) -> str:
-    return f"{state_root}/ledger"
+TOTALS = "adId string, impressions bigint, lines bigint"
+FILE_TOTALS = f"file_name string, {TOTALS}"
+FILES = "file_name string, withdrawn boolean"
 
 
-def _snapshot_path(state_root: str, slot: int) -> str:
-    return f"{state_root}/totals/slot={slot}"
+def _read(spark: SparkSession, state: Release, table: str, ddl: str) -> DataFrame:
+    return state.read(spark, table) if table in state.tables else spark.createDataFrame([], ddl)
 
 
-def _ledger(spark: SparkSession, state_root: str) -> list[tuple[str, int]]:
-    """(day, slot) of every merged day, in merge order."""
-    try:
-        ledger = spark.read.parquet(_ledger_path(state_root))
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    rows = ledger.select("day", "slot", "merged").distinct().orderBy("merged").collect()
-    return [(r[0], r[1]) for r in rows]
+def _known_files(spark: SparkSession, state: Release) -> DataFrame:
+    """Each merged file once, and whether it was withdrawn."""
+    return _read(spark, state, "files", FILES).groupBy("file_name").agg(F.bool_or("withdrawn").alias("withdrawn"))
 
 
-def merged_days(spark: SparkSession, state_root: str) -> list[str]:
-    """Days already merged, in the order they were merged (read from the ledger table)."""
-    return [day for day, _ in _ledger(spark, state_root)]
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = [exact_sum(F.col(name), name).alias(name) for name in ("impressions", "lines")]
+    return rows.groupBy(*keys).agg(*sums)
 
 
-def _add_totals(previous: DataFrame, day_totals: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("bigint")
-    summed = F.try_add(F.coalesce(F.col("p.impressions"), zero), F.coalesce(F.col("d.impressions"), zero))
-    checked = F.when(summed.isNull(), F.raise_error(F.lit("64-bit overflow in impressions")).cast("bigint")).otherwise(summed)
-    return (
-        previous.alias("p")
-        .join(day_totals.alias("d"), "adId", "full")
-        .select("adId", checked.alias("impressions"))
-    )
+def _file_totals(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    lines = with_first_lines_dropped(spark.read.text(paths))
+    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
+    kept = lines.select(name_below(spark, root, "file").alias("file_name"), fields).where(F.size("fields") >= len(PLACEMENTS_LAYOUT))
+    impressions = long_or_fail(F.get("fields", F.lit(PLACEMENTS_LAYOUT.index("impressions"))), "impressions")
+    rows = kept.select("file_name", F.get("fields", F.lit(0)).alias("adId"), impressions.alias("impressions"))
+    return _summed(rows.withColumn("lines", F.lit(1).cast("long")), "file_name", "adId")
 
 
-def day_impressions(spark: SparkSession, day_path: str) -> DataFrame:
-    """Exact impressions per ad over one arrival day's placement files."""
-    text = placement_fields(csv_scan(spark, day_path)).select("adId", "impressions")
-    typed = text.withColumn("impressions", long_or_fail(F.col("impressions"), "impressions"))
-    return impressions_by_ad(typed)
+def _publish(spark: SparkSession, state: Release, totals: DataFrame, grown: dict[str, DataFrame]) -> Release:
+    """The new ``totals``, and the tables of ``grown`` with these rows added."""
+    tables, added = {"totals": totals}, {}
+    for name, rows in grown.items():
+        if len(state.tables.get(name, (None, []))[1]) < MOST_FOLDERS:
+            added[name] = rows
+        else:
+            tables[name] = state.read(spark, name).unionByName(rows)
+    return publish(spark, state.root, tables, added, base=state)
 
 
-def _merge(spark: SparkSession, placements_root: str, day: str, state_root: str, done: list[tuple[str, int]]) -> int:
-    """Merge one day after the days in ``done``; returns the slot written.
+def merge_new_files(spark: SparkSession, placements_root: str, state_root: str, folders: list[str] | None = None) -> list[str]:
+    """Add the files below ``placements_root`` that were never merged; returns their names.
 
-    Totals only add up, so a day that lands late, after later days were merged, is
-    merged like any other; the ledger alone decides whether a day was merged.
+    ``folders``, such as ``arrived=2020-11-06``, narrow the search. A bad number in a kept line fails the
+    job; files merged before it stay merged.
     """
-    today = day_impressions(spark, f"{placements_root}/arrived={day}")
-    if done:
-        previous = spark.read.parquet(_snapshot_path(state_root, done[-1][1]))
-        slot = 1 - done[-1][1]
-    else:
-        previous = spark.createDataFrame([], "adId string, impressions bigint")
-        slot = 0
-    _add_totals(previous, today).write.mode("overwrite").parquet(_snapshot_path(state_root, slot))
-    entry = spark.createDataFrame([(day, slot, len(done))], "day string, slot int, merged int")
-    entry.write.mode("append").parquet(_ledger_path(state_root))
-    return slot
-
-
-def merge_day(spark: SparkSession, placements_root: str, day: str, state_root: str) -> bool:
-    """Merge the files of ``arrived=<day>`` into the stored totals; False if already merged."""
-    done = _ledger(spark, state_root)
-    if day in {d for d, _ in done}:
-        return False
-    _merge(spark, placements_root, day, state_root, done)
-    return True
+    root = placements_root.rstrip("/")
+    state = current_release(spark, state_root)
+    places = [f"{root}/{folder}" for folder in folders] if folders is not None else [root]
+    if not places:
+        return []
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(places)
+    found = listed.select(name_below(spark, root).alias("file_name"), "path")
+    fresh = found.join(_known_files(spark, state), "file_name", "left_anti").orderBy("file_name").collect()
+    for first in range(0, len(fresh), FILES_AT_ONCE):
+        part = fresh[first : first + FILES_AT_ONCE]
+        with kept_rows(_file_totals(spark, root, [row["path"] for row in part]), "file-totals") as new:
+            totals = _summed(_read(spark, state, "totals", TOTALS).unionByName(new.drop("file_name")), "adId")
+            names = spark.createDataFrame([(row["file_name"], False) for row in part], FILES)
+            state = _publish(spark, state, totals, {"file_totals": new, "files": names})
+    return [row["file_name"] for row in fresh]
+
+
+def withdraw_files(spark: SparkSession, state_root: str, which: Column) -> int:
+    """Take back the merged files for which ``which`` holds; returns how many.
+
+    ``which`` is a condition on ``file_name``, such as ``F.col("file_name").startswith("arrived=2020-11-06/")``.
+    A withdrawn file stays known, so it is not merged again if it still lies in the folder.
+    """
+    state = current_release(spark, state_root)
+    with kept_rows(_known_files(spark, state).where(~F.col("withdrawn") & which), "withdrawn-files") as files:
+        count = files.count()
+        if count:
+            gone = state.read(spark, "file_totals").join(files.select("file_name"), "file_name", "left_semi")
+            less = gone.select("adId", (-F.col("impressions")).alias("impressions"), (-F.col("lines")).alias("lines"))
+            # An ad that only withdrawn files had is gone, even if its impressions were 0.
+            totals = _summed(state.read(spark, "totals").unionByName(less), "adId").where("lines > 0")
+            _publish(spark, state, totals, {"files": files.withColumn("withdrawn", F.lit(True))})
+    return count
 
 
 def merge_new_days(spark: SparkSession, placements_root: str, days: list[str], state_root: str) -> list[str]:
-    """Merge every day in ``days`` not merged yet, in day order; returns the days merged now."""
-    done = _ledger(spark, state_root)
-    merged = {d for d, _ in done}
-    fresh = []
-    for day in sorted(set(days) - merged):
-        done.append((day, _merge(spark, placements_root, day, state_root, done)))
-        fresh.append(day)
-    return fresh
-
-
-def current_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    done = _ledger(spark, state_root)
-    if not done:
-        return spark.createDataFrame([], "adId string, impressions bigint")
-    return spark.read.parquet(_snapshot_path(state_root, done[-1][1]))
+    """Merge the new files of the arrival ``days``; returns the days that had any."""
+    names = merge_new_files(spark, placements_root, state_root, [f"arrived={day}" for day in sorted(set(days))])
+    return sorted({re.match("arrived=([^/]*)/", name)[1] for name in names})
 
 
 def incremental_ad_revenue(spark: SparkSession, ads_path: str, state_root: str) -> DataFrame:
     """Revenue per ad from the stored totals and the ad files, ordered by key."""
     ads = typed_ads(csv_scan(spark, ads_path))
-    return reports.ad_revenue_from_totals(ads, current_totals(spark, state_root))
+    totals = _read(spark, current_release(spark, state_root), "totals", TOTALS)
+    return reports.ad_revenue_from_totals(ads, totals.select("adId", "impressions"))

@@ -8,6 +8,11 @@ Nothing enforces key uniqueness or foreign keys.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 # Column order of each table as it appears in the comma-separated landing files.
 ADS_LAYOUT = ("adId", "adName", "adPrice")
 SITES_LAYOUT = ("siteId", "siteName")
@@ -21,3 +26,28 @@ TYPED_PLACEMENTS_DDL = "adId STRING, siteId STRING, publishedDate TIMESTAMP, imp
 # The report range of the published-placements report, as the reports ship it.
 REPORT_START = "2020-11-05"
 REPORT_END = "2020-11-07"
+
+
+@dataclass(frozen=True)
+class TableColumns:
+    """What the columns of the three tables are called, in the order of their layouts.
+
+    The reports use the layouts' names; the methods give a table these names.
+    """
+
+    ads: tuple[str, str, str] = ADS_LAYOUT
+    sites: tuple[str, str] = SITES_LAYOUT
+    placements: tuple[str, str, str, str] = PLACEMENTS_LAYOUT
+
+    def ads_of(self, table: DataFrame) -> DataFrame:
+        return _renamed(table, self.ads, ADS_LAYOUT)
+
+    def sites_of(self, table: DataFrame) -> DataFrame:
+        return _renamed(table, self.sites, SITES_LAYOUT)
+
+    def placements_of(self, table: DataFrame) -> DataFrame:
+        return _renamed(table, self.placements, PLACEMENTS_LAYOUT)
+
+
+def _renamed(table: DataFrame, names: tuple[str, ...], layout: tuple[str, ...]) -> DataFrame:
+    return table.select(*(F.col(f"`{name}`").alias(role) for name, role in zip(names, layout, strict=True)))

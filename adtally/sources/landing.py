@@ -24,9 +24,10 @@ per reference.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import double_or_fail, long_or_fail
@@ -161,3 +162,66 @@ def load_site_files(spark: SparkSession, path: str) -> DataFrame:
 def cast_measures(spark: SparkSession, ads_path: str) -> DataFrame:
     """Kept ad lines with their price typed as a double: adId, adPrice."""
     return typed_ads(csv_scan(spark, ads_path)).select("adId", "adPrice")
+
+
+def name_below(spark: SparkSession, root: str, file: str = "_metadata.file_path") -> Column:
+    """The name of a row's file below the folder ``root``, as a URI writes it (a blank as ``%20``)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    path = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    # Spark may write file:///a where Hadoop writes file:/a.
+    start = re.sub(r"^[^/]*:/*", "", path.toUri().toString()).rstrip("/")
+    below = F.regexp_replace(F.col(file), r"^[^/]*:/*", "")
+    return F.substr(below, F.lit(len(start) + 2))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line below ``path``, first ones too: ``file_name``, ``block``, ``row``, ``line``.
+
+    A large file is read in several blocks; ``row`` counts the lines of one, from 1. Each block
+    also gives a row without a line whose ``row`` is its number of lines. :func:`with_line_numbers`
+    makes line numbers of them, which costs only as much as the rows that need one.
+    """
+
+    def number(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        last, rows = None, 0  # file and block of the line before, and its number there
+
+        def end_of_block():
+            return pa.RecordBatch.from_arrays([*(pa.array([x]) for x in (*last, rows)), pa.nulls(1, pa.string())], names=names)
+
+        names = ["file_name", "block", "row", "line"]
+        for batch in batches:
+            files, blocks = batch.column("file_name"), batch.column("block")
+            same = pc.and_(pc.equal(files[1:], files[:-1]), pc.equal(blocks[1:], blocks[:-1]))
+            starts = [0, *(np.flatnonzero(~same.to_numpy(zero_copy_only=False)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(starts, starts[1:]):
+                if start == end:
+                    continue
+                here = (files[start].as_py(), blocks[start].as_py())
+                if here != last:
+                    if last:
+                        yield end_of_block()
+                    last, rows = here, 0
+                part = batch.slice(start, end - start)
+                numbers = pa.array(np.arange(rows + 1, rows + 1 + end - start))
+                rows += end - start
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), numbers, part.column(2)], names=names)
+        if last:
+            yield end_of_block()
+
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    located = raw.select(
+        name_below(spark, path).alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+    )
+    return located.mapInArrow(number, "file_name string, block long, row long, line string")
+
+
+def with_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` with ``line_no`` in place of ``block`` and ``row``, by the block sizes in ``lines``."""
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.where("line is null").select("file_name", "block", F.sum("row").over(earlier).alias("before"))
+    numbered = rows.join(sizes.where("before is not null"), ["file_name", "block"], "left")
+    return numbered.withColumn("line_no", F.col("row") + F.coalesce("before", F.lit(0))).drop("block", "row", "before")

@@ -1,16 +1,16 @@
-"""Writing report output and typed tables.
+"""Writing report output as comma-separated text.
 
-* :func:`csv_sink` replaces an output folder with comma-separated text, the way
-  the report files have always been delivered.
-* :func:`replace_table` replaces a Parquet table only after the new content was
-  written completely, so a job that fails on a bad value leaves the old table.
-
-Both write through Spark's commit protocol; neither deletes a folder it was given
-by itself — replacing the content is Spark's overwrite mode.
+:func:`csv_sink` replaces an output folder, the way the report files have always been
+delivered. It writes through Spark's commit protocol and deletes no folder it was given by
+itself: replacing the content is Spark's overwrite mode. Tables are replaced by
+:mod:`adtally.sources.releases`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.session import scratch_dir
@@ -50,17 +50,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jvm_path, True)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``, all or nothing.
-
-    The rows are first written to a staging table in the shared checkpoint folder;
-    every parse and check runs there. Only when that write has committed does the
-    table get overwritten, by copying the staged files, so a failing job leaves the
-    previous table as it was. The staging table is then removed.
-    """
-    staging = scratch_dir(spark, "staging")
+@contextmanager
+def kept_rows(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` written once to shared storage, for several uses until the block ends."""
+    spark, path = df.sparkSession, scratch_dir(df.sparkSession, purpose)
     try:
-        df.write.mode("errorifexists").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
-        remove_own_folder(spark, staging)
+        remove_own_folder(spark, path)

@@ -2,27 +2,16 @@
 
 Each stream keeps per-key running totals in Spark's state store (a global count,
 impressions per ad, placements and impressions per site) and emits, per
-micro-batch, only the keys that changed (update mode). ``foreachBatch`` keeps a
-results table of those totals under ``state_path``:
-
-* ``deltas/slot=<batch % ring>`` – the changed rows of one batch; the ring of
-  slots is reused, so each batch writes only what changed;
-* ``base/slot=<0|1>`` – every key's latest totals as of some batch; once per ring
-  the deltas are folded into the base slot not holding the current base, so the
-  current base stays readable while the next one is written;
-* ``ledger/slot=<batch % (2 * ring)>`` – the committed writes of one batch (its
-  delta, and its base when it folded), written last, after those writes
-  committed; a ring of twice the size still holds the latest base's entry and
-  every delta after it.
-
-A batch replayed after a failure or restart writes the same rows to the same
-slots, and a delta slot is reused only after its batch was folded into a
-committed base, so nothing is lost or counted twice, and storage stays bounded.
-
-The ring size is part of the layout: keep it fixed for a given ``state_path``.
-
-The current report reads the latest base plus the deltas after it, takes the
-latest row per key, and joins the (unchanging) dimension table exactly as the
+micro-batch, only the keys that changed (update mode). ``foreachBatch`` adds these
+rows to a results table below ``state_path``, one release per batch (see
+:mod:`adtally.sources.releases`). Every so many batches the table is written anew with
+the latest row of each key, so a report reads few folders. A release names the batch
+it ends with; a batch that is replayed after a failure or restart is passed over.
+
+Nothing that was written changes later, so a report opened at any time can be
+collected at any time. Expire what ``unused_paths`` lists.
+
+The current report takes the latest row per key and joins the (unchanging) dimension table exactly as the
 batch reports do. Late and re-sent placements count whenever they arrive, so no
 watermark drops state.
 """
@@ -31,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,6 +30,7 @@ from adtally.operators.derived import order_by_key, round_measure, with_average
 from adtally.operators.joins import join_site_names
 from adtally.plans.reports import ad_revenue_from_totals
 from adtally.schemas import PLACEMENTS_DDL, REPORT_END, REPORT_START
+from adtally.sources.releases import current_release, publish
 from adtally.streaming.placements import OLDEST_FILE
 
 
@@ -51,75 +40,29 @@ def placement_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     return source.option("maxFileAge", OLDEST_FILE).option("recursiveFileLookup", True).parquet(folder)
 
 
-DELTA_RING = 20
-
-
-def _ledger(spark: SparkSession, state_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_path}/ledger")
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+FOLD_EVERY = 20  # batches between two folds of the results table
 
 
-def _committed(spark: SparkSession, state_path: str) -> tuple[tuple[int, int] | None, list[tuple[int, int]]]:
-    """The latest committed base (batch, slot) and the committed deltas after it, by batch."""
-    ledger = _ledger(spark, state_path)
-    if ledger is None:
-        return None, []
-    entries = {(r[0], r[1], r[2]) for r in ledger.select("batch_id", "kind", "at").collect()}
-    bases = sorted((b, at) for b, kind, at in entries if kind == "base")
-    base = bases[-1] if bases else None
-    after = -1 if base is None else base[0]
-    return base, sorted({(b, at) for b, kind, at in entries if kind == "delta" and b > after})
+def _latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key from the latest batch that changed it."""
+    values = [name for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.where("latest is not null").select(*keys, "latest.*")
 
 
-def _record(spark: SparkSession, state_path: str, entries: list[tuple[int, str, int]], ring: int) -> None:
-    rows = spark.createDataFrame(entries, "batch_id bigint, kind string, at int")
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{state_path}/ledger/slot={entries[0][0] % (2 * ring)}")
-
-
-def _current_rows(
-    spark: SparkSession, state_path: str, keys: list[str], values: list[str], extra: tuple[int, int] | None = None
-) -> DataFrame | None:
-    """Latest row per key from the committed base and deltas, or None before any batch.
-
-    ``extra`` is a (batch, slot) delta written but not yet recorded, for folding.
-    """
-    base, deltas = _committed(spark, state_path)
-    if extra is not None:
-        deltas = sorted({*deltas, extra})
-    parts = []
-    if base is not None:
-        parts.append(spark.read.parquet(f"{state_path}/base/slot={base[1]}").withColumn("batch_id", F.lit(base[0]).cast("bigint")))
-    for batch_id, slot in deltas:
-        delta = spark.read.parquet(f"{state_path}/deltas/slot={slot}")
-        parts.append(delta.where(F.col("batch_id") == batch_id))
-    if not parts:
-        return None
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    latest = F.max_by(F.struct(*values), "batch_id").alias("latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
-
-
-def _batch_writer(state_path: str, keys: list[str], values: list[str], ring: int) -> Callable[[DataFrame, int], None]:
+def _batch_writer(state_path: str, keys: list[str], fold_every: int) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        slot = batch_id % ring
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{state_path}/deltas/slot={slot}"
-        )
-        entries = [(batch_id, "delta", slot)]
-        if (batch_id + 1) % ring == 0:
-            base, _ = _committed(spark, state_path)
-            current = _current_rows(spark, state_path, keys, values, extra=(batch_id, slot))
-            target = 0 if base is None else 1 - base[1]
-            current.write.mode("overwrite").parquet(f"{state_path}/base/slot={target}")
-            entries.append((batch_id, "base", target))
-        _record(spark, state_path, entries, ring)
+        before = current_release(spark, state_path)
+        if batch_id <= before.notes.get("batch_id", -1):
+            return
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        notes = {"batch_id": batch_id}
+        if len(before.tables.get("totals", (None, []))[1]) < fold_every:
+            publish(spark, state_path, {}, {"totals": rows}, base=before, notes=notes)
+        else:
+            folded = _latest_rows(before.read(spark, "totals").unionByName(rows), keys)
+            publish(spark, state_path, {"totals": folded}, base=before, notes=notes)
 
     return write
 
@@ -142,13 +85,12 @@ def _disk_backed_state(spark: SparkSession) -> None:
 
 
 def _start(
-    totals: DataFrame, keys: list[str], state_path: str, checkpoint: str, available_now: bool, ring: int = DELTA_RING
+    totals: DataFrame, keys: list[str], state_path: str, checkpoint: str, available_now: bool, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     _disk_backed_state(totals.sparkSession)
-    values = [c for c in totals.columns if c not in keys]
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(state_path, keys, values, ring))
+        .foreachBatch(_batch_writer(state_path, keys, fold_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -162,54 +104,56 @@ def start_published_count(
     start: str = REPORT_START,
     end: str = REPORT_END,
     available_now: bool = True,
-    ring: int = DELTA_RING,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep the count of placements published in the range (both bounds included)."""
     in_range = date_range_filter(placements.select("publishedDate"), "publishedDate", start, end)
     totals = in_range.groupBy().agg(F.count(F.lit(1)).alias("totalPublishedAds"))
-    return _start(totals, [], state_path, checkpoint, available_now, ring)
+    return _start(totals, [], state_path, checkpoint, available_now, fold_every)
 
 
 def start_ad_impressions(
-    placements: DataFrame, state_path: str, checkpoint: str, available_now: bool = True, ring: int = DELTA_RING
+    placements: DataFrame, state_path: str, checkpoint: str, available_now: bool = True, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Keep each ad's exact impression total."""
     totals = impressions_by_ad(placements.select("adId", "impressions"))
-    return _start(totals, ["adId"], state_path, checkpoint, available_now, ring)
+    return _start(totals, ["adId"], state_path, checkpoint, available_now, fold_every)
 
 
 def start_site_stats(
-    placements: DataFrame, state_path: str, checkpoint: str, available_now: bool = True, ring: int = DELTA_RING
+    placements: DataFrame, state_path: str, checkpoint: str, available_now: bool = True, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Keep each site's placement count and exact impression sum."""
     totals = site_impression_stats(placements.select("siteId", "impressions"))
-    return _start(totals, ["siteId"], state_path, checkpoint, available_now, ring)
+    return _start(totals, ["siteId"], state_path, checkpoint, available_now, fold_every)
 
 
-def _latest(spark: SparkSession, state_path: str, keys: list[str], values: list[str], ddl: str) -> DataFrame:
-    rows = _current_rows(spark, state_path, keys, values)
-    return spark.createDataFrame([], ddl) if rows is None else rows
+def _latest(spark: SparkSession, state_path: str, keys: list[str], ddl: str) -> DataFrame:
+    release = current_release(spark, state_path)
+    if not release.tables:
+        return spark.createDataFrame([], ddl)
+    return _latest_rows(release.read(spark, "totals"), keys).drop("batch_id")
 
 
 def current_published_count(
     spark: SparkSession, state_path: str, start: str = REPORT_START, end: str = REPORT_END
 ) -> DataFrame:
     """The count so far with the bounds as given; no row while it is 0."""
-    count = _latest(spark, state_path, [], ["totalPublishedAds"], "totalPublishedAds bigint")
+    count = _latest(spark, state_path, [], "totalPublishedAds bigint")
     count = count.where(F.col("totalPublishedAds") > 0)
     return count.select("totalPublishedAds", F.lit(start).alias("dateIni"), F.lit(end).alias("dateEnd"))
 
 
 def current_ad_revenue(spark: SparkSession, state_path: str, ads: DataFrame) -> DataFrame:
     """Revenue per ad so far: as the batch report, with totals from the stream's state."""
-    totals = _latest(spark, state_path, ["adId"], ["impressions"], "adId string, impressions bigint")
+    totals = _latest(spark, state_path, ["adId"], "adId string, impressions bigint")
     return ad_revenue_from_totals(ads, totals)
 
 
 def current_site_avg_impressions(spark: SparkSession, state_path: str, sites: DataFrame) -> DataFrame:
     """Mean impressions per site so far: as the batch report, with stats from the stream."""
     stats = _latest(
-        spark, state_path, ["siteId"], ["placements", "impressions"], "siteId string, placements bigint, impressions bigint"
+        spark, state_path, ["siteId"], "siteId string, placements bigint, impressions bigint"
     )
     joined = join_site_names(site_name_per_key(sites.select("siteId", "siteName")), stats)
     averaged = round_measure(with_average(joined), "averageImpressions")

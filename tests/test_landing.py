@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.plans import jobs
 from adtally.sources import landing
+from adtally.sources.releases import read_released
 from adtally.sources.sinks import csv_sink
 
 # Landing files made up for the test, with short, blank, over-long and corrupted lines.
@@ -156,17 +157,17 @@ def test_csv_sink_format(spark, scratch):
     assert _output_lines(out) == ["k,v", '"a,b",1.0', '"say ""hi""",2.5', " spaced ,", ",0.0"]
 
 
-def test_replace_table_is_all_or_nothing(spark, scratch):
+def test_load_is_all_or_nothing(spark, scratch):
     table = f"{scratch}/table"
     good = f"{scratch}/good"
     _write(good, "a.csv", "h\n1,0,2020-11-06,24\n")
     jobs.load_placements_job(spark, good, table)
-    assert spark.read.parquet(table).count() == 1
+    assert read_released(spark, table).count() == 1
     bad = f"{scratch}/bad_values"
     _write(bad, "a.csv", "h\n1,0,2020-11-06,24\n2,0,2020-11-06,x\n")
     with pytest.raises(PySparkException):
         jobs.load_placements_job(spark, bad, table)
-    assert [tuple(r) for r in spark.read.parquet(table).select("adId", "impressions").collect()] == [("1", 24)]
+    assert [tuple(r) for r in read_released(spark, table).select("adId", "impressions").collect()] == [("1", 24)]
 
 
 def test_split_fields_matches_java_split(spark):

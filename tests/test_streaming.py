@@ -84,8 +84,8 @@ def test_streaming_reports_match_batch(spark, scratch):
         _land(folder, source, f"w{wave}")
         for name, start in starts.items():
             stream = stream_reports.placement_stream(spark, source)
-            # a ring of two delta slots forces folds into the base and reuse of slots
-            start(stream, states[name], f"{scratch}/ckpt-{name}", ring=2).awaitTermination()
+            # folding every second batch makes later batches build on folded totals
+            start(stream, states[name], f"{scratch}/ckpt-{name}", fold_every=2).awaitTermination()
     batch = spark.createDataFrame(PLACEMENT_ROWS, PLACEMENTS_DDL)
     assert stream_reports.current_published_count(spark, states["count"]).collect() == reports.published_count(batch).collect()
     assert stream_reports.current_ad_revenue(spark, states["ads"], ads).collect() == reports.ad_revenue(ads, batch).collect()
@@ -107,7 +107,7 @@ def test_incremental_merge_counts_each_day_once(spark, scratch):
     assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-07"], state) == ["2020-11-07"]
     assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-07"], state) == []
     assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-06", "2020-11-07"], state) == ["2020-11-06"]
-    assert incremental.merge_day(spark, f"{root}/siteads", "2020-11-06", state) is False
+    assert incremental.merge_new_files(spark, f"{root}/siteads", state) == []
     got = incremental.incremental_ad_revenue(spark, f"{root}/ads", state).collect()
     expected = jobs.ad_revenue_from_files(spark, f"{root}/ads", f"{root}/siteads").collect()
     assert got == expected
@@ -123,10 +123,10 @@ def test_report_stream_stopped_midway_resumes_exactly(spark, scratch):
         _land(folder, source, f"w{wave}")
     state, checkpoint = f"{scratch}/state", f"{scratch}/ckpt"
     running = stream_reports.start_ad_impressions(
-        stream_reports.placement_stream(spark, source), state, checkpoint, available_now=False, ring=2
+        stream_reports.placement_stream(spark, source), state, checkpoint, available_now=False, fold_every=2
     )
     time.sleep(2)
     running.stop()
-    stream_reports.start_ad_impressions(stream_reports.placement_stream(spark, source), state, checkpoint, ring=2).awaitTermination()
+    stream_reports.start_ad_impressions(stream_reports.placement_stream(spark, source), state, checkpoint, fold_every=2).awaitTermination()
     batch = spark.createDataFrame(PLACEMENT_ROWS, PLACEMENTS_DDL)
     assert stream_reports.current_ad_revenue(spark, state, ads).collect() == reports.ad_revenue(ads, batch).collect()
