@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from adtally.plans import incremental, jobs, reports
 from adtally.schemas import ADS_DDL, PLACEMENTS_DDL, SITES_DDL
 from adtally.sources import landing
+from adtally.sources.releases import current_release
 from adtally.streaming import placements as placement_stream
 from adtally.streaming import reports as stream_reports
 
@@ -130,3 +133,52 @@ def test_report_stream_stopped_midway_resumes_exactly(spark, scratch):
     stream_reports.start_ad_impressions(stream_reports.placement_stream(spark, source), state, checkpoint, fold_every=2).awaitTermination()
     batch = spark.createDataFrame(PLACEMENT_ROWS, PLACEMENTS_DDL)
     assert stream_reports.current_ad_revenue(spark, state, ads).collect() == reports.ad_revenue(ads, batch).collect()
+
+
+def test_late_and_withdrawn_files(spark, scratch):
+    root, state = f"{scratch}/landing", f"{scratch}/state"
+    _write(f"{root}/ads/a.csv", "h\n1,a,2.5\n2,b,0.25\n")
+    _write(f"{root}/siteads/arrived=2020-11-06/a.csv", "h\n1,0,2020-11-06,10\n2,0,2020-11-06,1\n")
+    _write(f"{root}/siteads/arrived=2020-11-07/b.csv", "h\n1,0,2020-11-07,5\n9,0,2020-11-07,0\n")
+
+    def revenue():
+        return [tuple(r) for r in incremental.incremental_ad_revenue(spark, f"{root}/ads", state).collect()]
+
+    assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-06", "2020-11-07"], state) == ["2020-11-06", "2020-11-07"]
+    # a file that comes late for a merged day counts once, however often the day is merged
+    _write(f"{root}/siteads/arrived=2020-11-06/late file.csv", "h\n1,0,2020-11-06,100\nshort\n")
+    for expected in (["2020-11-06"], []):
+        assert incremental.merge_new_days(spark, f"{root}/siteads", ["2020-11-06"], state) == expected
+    assert revenue() == [("1", 287.5), ("2", 0.3), ("9", 0.0)]
+
+    which = F.col("file_name").startswith("arrived=2020-11-07/")
+    assert [incremental.withdraw_files(spark, state, which) for _ in range(2)] == [1, 0]
+    assert incremental.merge_new_files(spark, f"{root}/siteads", state) == []
+    assert revenue() == [("1", 275.0), ("2", 0.3)]
+    os.remove(f"{root}/siteads/arrived=2020-11-07/b.csv")
+    assert revenue() == [tuple(r) for r in jobs.ad_revenue_from_files(spark, f"{root}/ads", f"{root}/siteads").collect()]
+
+
+def test_many_deliveries_are_folded(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_FOLDERS", 2)
+    root, state = f"{scratch}/siteads", f"{scratch}/state"
+    for i in range(5):
+        _write(f"{root}/{i}.csv", f"h\n1,0,2020-11-06,{10 ** i}\n")
+        assert incremental.merge_new_files(spark, root, state) == [f"{i}.csv"]
+    release = current_release(spark, state)
+    assert max(len(folders) for _, folders in release.tables.values()) <= 2
+    assert [tuple(r) for r in release.read(spark, "totals").collect()] == [("1", 11111, 5)]
+    assert incremental.withdraw_files(spark, state, F.col("file_name").isin("0.csv", "3.csv")) == 2
+    assert current_release(spark, state).read(spark, "totals").first().impressions == 10110
+
+
+def test_a_report_opened_before_a_fold_can_be_collected_after_it(spark, scratch):
+    ads = spark.createDataFrame([("1", "a", 1.0)], ADS_DDL)
+    source, staged = _stream_source(spark, scratch, [[("1", "0", "2020-11-06", 10**i)] for i in range(6)])
+    opened = []
+    for wave, folder in enumerate(staged):
+        _land(folder, source, f"w{wave}")
+        stream = stream_reports.placement_stream(spark, source)
+        stream_reports.start_ad_impressions(stream, f"{scratch}/state", f"{scratch}/ckpt", fold_every=2).awaitTermination()
+        opened.append(stream_reports.current_ad_revenue(spark, f"{scratch}/state", ads))
+    assert [report.collect()[0].revenue for report in opened] == [1.0, 11.0, 111.0, 1111.0, 11111.0, 111111.0]
