@@ -26,14 +26,12 @@ from pyspark.sql import functions as F
 
 from adtally.llm.common import numbered, renamed_back, staged, text_or_empty
 from adtally.llm.components import components
-from adtally.llm.packed_counts import repeated_hashes
+from adtally.llm.packed_counts import frequency_map
 
 WORDS = 5
 THRESHOLD = 80  # percent
-# N-grams whose place in the global order follows their frequency. Others come first, by
-# hash; any common order gives the same links. This bounds what is broadcast: 12 bytes each.
-MOST_FREQUENT = 3 << 20
 BROADCAST_IDS = 2_000_000
+MOST_CANDIDATES = 1000  # of one document that are checked in one task
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -57,29 +55,15 @@ def gram_set(text: str | None, words: int) -> np.ndarray:
 
 
 def _global_order(texts: DataFrame, words: int):
-    """The most frequent n-grams (first bits, sorted), their counts, and the number of bits."""
-    repeated, bits = repeated_hashes(texts.select("text"), lambda text: gram_set(text, words))
-    sizes = repeated.groupBy(F.least("count", F.lit(1000)).alias("count")).agg(F.count(F.lit(1)).alias("grams")).collect()
-    least, taken = 1 << 62, 0
-    for row in sorted(sizes, reverse=True):
-        taken += row["grams"]
-        if taken > MOST_FREQUENT:
-            break
-        least = row["count"]
-    table = repeated.where(F.col("count") >= least).toArrow()
-    grams, counts = (table.column(i).to_numpy() for i in range(2))
-    order = np.argsort(grams)
-    return texts.sparkSession.sparkContext.broadcast((grams[order], counts[order].astype(np.int32), bits))
-
-
-def in_order(grams: np.ndarray, frequent: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-    """A sorted set in the global order: by count if frequent, then by hash."""
-    if not len(frequent) or not len(grams):
-        return grams
-    first = (grams.view(np.uint64) >> np.uint64(32 - bits)).view(np.int64)
-    at = np.minimum(np.searchsorted(frequent, first), len(frequent) - 1)
-    count = np.where(frequent[at] == first, counts[at], 0)
-    return grams[np.argsort(count, kind="stable")]
+    """How frequent n-grams are, by their first bits."""
+    found = frequency_map(texts.select("text"), lambda text: gram_set(text, words))
+    return texts.sparkSession.sparkContext.broadcast(found)
+
+
+def in_order(grams: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """A sorted set in the global order: by frequency, then by hash."""
+    bits = len(frequencies).bit_length() - 1
+    return grams[np.argsort(frequencies[grams.view(np.uint64) >> np.uint64(64 - bits)], kind="stable")]
 
 
 def _sets(texts: DataFrame, words: int, order, threshold: int, whole: bool) -> DataFrame:
@@ -97,7 +81,7 @@ def _sets(texts: DataFrame, words: int, order, threshold: int, whole: bool) -> D
                     needed = -(-threshold * len(grams) // 100)
                     sizes.append(len(grams))
                     keys.append(xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63))
-                    grams = in_order(grams, *order.value)
+                    grams = in_order(grams, order.value)
                     sets.append(grams if whole else grams[: len(grams) - needed + 1])
                 ends = np.cumsum([0, *map(len, sets)])
                 grams = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets)))
@@ -108,7 +92,10 @@ def _sets(texts: DataFrame, words: int, order, threshold: int, whole: bool) -> D
 
 
 def similar_pairs(threshold: int) -> Callable:
-    """Checks candidates: rows of one ``a`` lie together, its own set first, the others sorted."""
+    """Checks candidates: rows of one ``a`` lie together, its own set first, the others sorted.
+
+    A document with very many candidates comes several times, each time with some of them.
+    """
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probe, mine = None, np.zeros(0, np.int64)
@@ -149,9 +136,14 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, order, threshold: int
     ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     sets = staged(_sets(texts.join(wanted, "id", "left_semi"), words, order, threshold, True).select("id", "grams"), "sets")
-    others = pairs.join(sets, pairs["b"] == sets["id"]).select("a", "b", "grams")
-    own = pairs.select("a").distinct().join(sets, F.col("a") == sets["id"]).select("a", F.col("a").alias("b"), "grams")
-    together = own.unionByName(others).repartition("a").sortWithinPartitions("a", F.col("a") != F.col("b"), "grams")
+    # A large group of near copies has one first member, whose candidates are split between tasks.
+    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MOST_CANDIDATES).alias("parts")).where("parts > 1")
+    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("b"), F.col("parts"))).alias("part")
+    pairs = pairs.join(parts, "a", "left").select("a", "b", part)
+    others = pairs.join(sets, pairs["b"] == sets["id"]).select("a", "b", "grams", "part")
+    own = pairs.select("a", "part").distinct().join(sets, F.col("a") == sets["id"]).select("a", F.col("a").alias("b"), "grams", "part")
+    together = own.unionByName(others).repartition("a", "part")
+    together = together.sortWithinPartitions("a", "part", F.col("a") != F.col("b"), "grams")
     return staged(together.mapInArrow(similar_pairs(threshold), "a long, b long"), "links")
 
 

@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adtally.llm import repeats
+from adtally.llm import ngram_join, repeats
 from adtally.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from adtally.llm.ngram_join import drop_near_duplicates, gram_set, ngram_components
+from adtally.llm.ngram_join import drop_near_duplicates, gram_set, in_order, ngram_components
+from adtally.llm.packed_counts import frequency_map
 from adtally.llm.repeats import LENGTH, anchors, cut_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -122,3 +123,30 @@ def test_repeats_match_brute_force(make_docs, odd_rows, monkeypatch, compared):
     assert {i: bytes(r.kept) for i, r in found.items()} == want
     assert all(r.n_bytes == len(r.kept) + sum(s.end - s.start for s in r.removed) for r in found.values())
     assert cut_repeats(make_docs([])).count() == 0
+
+
+def test_candidates_of_one_document_are_split_between_tasks(make_docs, odd_rows, monkeypatch):
+    monkeypatch.setattr(ngram_join, "MOST_CANDIDATES", 3)
+    found = ngram_components(make_docs(odd_rows), words=4, threshold=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(odd_rows, 4, 85)
+
+
+def test_every_repeated_gram_is_ordered_by_frequency(make_docs):
+    """Invented texts: every 20 share 30 words, all share 12, and each has 40 of its own."""
+    rng = random.Random(8)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n)]
+
+    common, shared = words(12), [words(30) for _ in range(60)]
+    rows = [(i, " ".join([*common, *shared[i % 60], *words(40)]), "s0") for i in range(1200)]
+    frequencies = frequency_map(make_docs(rows).select("text"), lambda text: gram_set(text, 5))
+    bits = len(frequencies).bit_length() - 1
+    kinds = {"common": [common], "shared": shared}
+    found = {name: np.concatenate([gram_set(" ".join(part), 5) for part in parts]) for name, parts in kinds.items()}
+    levels = {name: frequencies[grams.view(np.uint64) >> np.uint64(64 - bits)] for name, grams in found.items()}
+    assert levels["common"].min() == 81 and levels["shared"].min() == 34  # 8 * log2 of 1200 and of 20
+    assert np.median(levels["shared"]) == 34
+    for _, text, _ in rows[:50]:
+        prefix = in_order(gram_set(text, 5), frequencies)[:16]
+        assert len(set(prefix) & {*found["common"].tolist(), *found["shared"].tolist()}) <= 1
