@@ -180,9 +180,6 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) + self.end
 
 
-_tokenizers: dict[tuple[int, int], WordTokenizer] = {}  # of this Python worker, kept between its tasks
-
-
 PIECES = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -226,11 +223,7 @@ def pack_documents(
 
 def _packing_task(definition, window: int, end_id: int) -> Callable:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (hash(definition.value), end_id)
-        if key not in _tokenizers:
-            _tokenizers.clear()
-            _tokenizers[key] = WordTokenizer(definition.value, end_id)
-        tokenizer = _tokenizers[key]
+        tokenizer = WordTokenizer(definition.value, end_id)
         packer = SumOfSquaresPacker(window)
         rows: list[tuple] = []
         size = 0
