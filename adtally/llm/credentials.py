@@ -3,14 +3,15 @@
 Some texts are credentials by their form: assignments to a password-like name, cloud access
 identifiers, long hexadecimal strings. Others are only suspicious: a login name, a service
 address or a random-looking string stands in many harmless texts. Such weak candidates are
-reported only when a complementary part lies in the same scope, ``SCOPE`` characters to
-either side: an identifier or address needs a secret near it, a random string needs an
-identifier or an address.
+reported only when a complementary part lies in the same scope, with at most ``SCOPE``
+characters between the two: an identifier or address needs a secret near it, a random string
+needs an identifier or an address. Parts that overlap are one string and confirm nothing.
 
 Everything is a DataFrame expression. Spark's functions give the matches and the text
 between them, so a running sum of lengths gives positions. The scopes are joined as
-intervals: positions are cut into bins as long as a scope, each bin keeps its first and last
-part of each role, and a candidate meets its own bin and the two beside it.
+intervals: positions are cut into bins as long as a scope, and each bin keeps, for each role, the
+first and last place where a part starts and where one ends. A candidate looks for starts in the bins
+from its own end on, and for ends in the bins up to its own start.
 """
 
 from __future__ import annotations
@@ -84,7 +85,6 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .where("ok")
         .select("row", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
         .withColumn("role", F.element_at(roles, F.col("kind") + 1))
-        .withColumn("bin", F.floor(F.col("start") / scope))
     )
     base = F.col("kind") < len(BASE_KINDS)
     found = parts.where(base).unionByName(_linked(parts.where(~base), parts, scope))
@@ -101,17 +101,35 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def _linked(weak: DataFrame, parts: DataFrame, scope: int) -> DataFrame:
-    """The ``weak`` candidates with a complementary part that starts at most ``scope`` away."""
-    # One row for each bin and role, however many parts it holds, so no pairs are multiplied.
-    bins = parts.groupBy(F.col("row").alias("part_row"), F.col("role").alias("part_role"), F.col("bin").alias("part_bin")).agg(
-        F.min("start").alias("first"), F.max("start").alias("last")
-    )
+    """The ``weak`` candidates with a complementary part at most ``scope`` characters before or after."""
+
+    def bins(place: str) -> Column:
+        return F.floor(F.col(place) / scope)
+
+    # One row for each bin, role and kind of edge, however many parts it holds, so no pairs are multiplied.
+    edges = parts.select("row", "role", F.explode(F.create_map(F.lit("start"), "start", F.lit("end"), "end")).alias("edge", "place"))
+    edges = edges.groupBy("row", "role", "edge", bins("place").alias("bin")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    edges = edges.select(*(F.col(name).alias(f"part_{name}") for name in edges.columns))
     wanted = F.create_map(*(F.lit(x) for role, others in PARTNERS.items() for x in (role, ",".join(others))))
-    probes = weak.withColumn("partner", F.explode(F.split(wanted[F.col("role")], ","))).withColumn(
-        "near", F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1))
+    # Where to look: the edge of the partner, the bin, and between which places the edge has to lie.
+    after, before = (F.col("end"), F.col("end") + scope), (F.col("start") - scope, F.col("start"))
+    places = [
+        ("start", bins("end"), *after),
+        ("start", bins("end") + 1, *after),
+        ("end", bins("start"), *before),
+        ("end", bins("start") - 1, *before),
+    ]
+    looks = [
+        F.struct(F.lit(edge).alias("edge"), number.alias("bin"), low.alias("low"), high.alias("high"))
+        for edge, number, low, high in places
+    ]
+    probes = weak.withColumn("partner", F.explode(F.split(wanted[F.col("role")], ","))).withColumn("look", F.explode(F.array(*looks)))
+    # A bin is as long as the scope, so one of its two outermost edges lies in range if any does.
+    here = (
+        (F.col("row") == F.col("part_row"))
+        & (F.col("partner") == F.col("part_role"))
+        & (F.col("look.edge") == F.col("part_edge"))
+        & (F.col("look.bin") == F.col("part_bin"))
     )
-    # In the candidate's own bin every part is near enough.
-    overlap = (F.col("last") >= F.col("start") - scope) & (F.col("first") <= F.col("start") + scope)
-    same_bin = (F.col("row") == F.col("part_row")) & (F.col("near") == F.col("part_bin"))
-    linked = probes.join(bins, same_bin & (F.col("partner") == F.col("part_role")) & overlap, "left_semi")
-    return linked.select(*weak.columns).distinct()
+    near = (F.col("part_last") >= F.col("look.low")) & (F.col("part_first") <= F.col("look.high"))
+    return probes.join(edges, here & near, "left_semi").select(*weak.columns).distinct()
