@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.common import text_or_empty, with_results
+from adtally.llm.common import fresh_name, text_or_empty, with_results
 
 SAMPLE_ROWS = 4000
 WIDTH = 8
@@ -196,8 +196,6 @@ def score_quality(docs: DataFrame, network: ByteNetwork, text_col: str = "text")
             yield pd.Series(shared.value.probabilities(raw, tables), dtype="float64")
 
     score = F.pandas_udf(scored, "double")(text_or_empty(text_col))
-    value = "quality_score"
-    while value in docs.columns:
-        value += "_"
+    value = fresh_name(docs, "quality_score")
     out = docs.withColumn(value, score)
     return with_results(out, {"score": F.col(value), "predicted": (F.col(value) >= 0.5).cast("int")}).drop(value)

@@ -287,7 +287,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     an id in the order they are read. An empty table gives an empty result. ``docs`` is read
     several times, and has to give its rows in the same order each time, as tables do.
     """
-    row, text, result = (fresh_name(docs, name) for name in ("row_number", "whole_text", "cut_text"))
+    names = ("row_number", "whole_text", "cut_text", "of_row", "repeated_spans")
+    row, text, result, of_row, repeated_spans = (fresh_name(docs, name) for name in names)
     rows = docs.withColumns({row: F.monotonically_increasing_id(), text: text_or_empty(text_col)})
     context = docs.sparkSession.sparkContext
     repeated, key_bits = repeated_hashes(rows.select(text), lambda whole: anchors(whole.encode("utf-8", "surrogatepass"))[1])
@@ -301,9 +302,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
     together = dealt.repartition(ranges, "range").sortWithinPartitions("range")
     spans = together.mapInArrow(_compared, "row long, start long, end long")
-    spans = spans.groupBy(F.col("row").alias("of_row")).agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
-    out = rows.join(spans, F.col(row) == F.col("of_row"), "left")
+    spans = spans.groupBy(F.col("row").alias(of_row)).agg(F.collect_list(F.struct("start", "end")).alias(repeated_spans))
+    out = rows.join(spans, F.col(row) == F.col(of_row), "left")
     cut = F.pandas_udf(_cut, "n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
-    out = out.withColumn(result, cut(F.col(text), F.col("spans_")))
+    out = out.withColumn(result, cut(F.col(text), F.col(repeated_spans)))
     results = {name: F.col(f"{result}.{name}") for name in ("n_bytes", "kept", "removed")}
-    return with_results(out, results).drop(row, text, "of_row", "spans_", result)
+    return with_results(out, results).drop(row, text, of_row, repeated_spans, result)

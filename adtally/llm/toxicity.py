@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.common import numbered, renamed_back, text_or_empty, with_results
+from adtally.llm.common import fresh_name, numbered, renamed_back, text_or_empty, with_results
 
 SAMPLE_ROWS = 6000
 SHORTEST_STEM = 4
@@ -272,9 +272,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             yield pd.Series([shared.value.score(text) for text in texts], dtype="float64")
 
     score = F.pandas_udf(scored, "double")(text_or_empty(text_col))
-    value = "toxicity_score"
-    while value in docs.columns:
-        value += "_"
+    value = fresh_name(docs, "toxicity_score")
     out = docs.withColumn(value, score)
     return with_results(out, {"score": F.col(value), "predicted": (F.col(value) >= 0.5).cast("int")}).drop(value)
 
