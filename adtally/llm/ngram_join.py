@@ -198,6 +198,7 @@ def ngram_components(
     apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.label") != F.col("y.label"))
     across = x.join(y, apart & possible("x", "y"))
     more = _links(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), texts, words, order, threshold)
+    order.destroy()  # all that needs it is written
 
     roots = components(links.unionByName(more)).select(F.col("node").alias("id"), "root")
     found = classes.select("key", "size", "id").join(roots, "id", "left").select("key", "size", F.coalesce("root", "id").alias("root"))
