@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -180,6 +181,18 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) + self.end
 
 
+class SharedTokenizer:
+    """A tokenizer to broadcast. Each Python worker loads it once, keeps it with the words it remembers
+    from task to task, and frees it with the broadcast, when the worker turns to other work."""
+
+    def __init__(self, definition: str, end_id: int):
+        self.definition, self.end_id = definition, end_id
+
+    @cached_property
+    def tokenizer(self) -> WordTokenizer:
+        return WordTokenizer(self.definition, self.end_id)
+
+
 PIECES = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -216,14 +229,14 @@ def pack_documents(
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(file.read(), end_id))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    return texts.mapInArrow(_packing_task(definition, window, end_id), PIECES)
+    return texts.mapInArrow(_packing_task(shared, window), PIECES)
 
 
-def _packing_task(definition, window: int, end_id: int) -> Callable:
+def _packing_task(shared, window: int) -> Callable:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value, end_id)
+        tokenizer = shared.value.tokenizer
         packer = SumOfSquaresPacker(window)
         rows: list[tuple] = []
         size = 0
