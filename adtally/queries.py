@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adtally.functions.timestamps import instant_or_fail
 from adtally.operators import aggregates as agg
 from adtally.operators import cleaning, derived, joins
-from adtally.plans import analytics, quality, rankings, reports
+from adtally.plans import analytics, monitoring, quality, rankings, reports
 from adtally.plans.oracle import instant_sql, round1_sql
 from adtally.sources.tables import read_ads, read_landing_lines, read_placements, read_sites
 
@@ -173,6 +173,22 @@ def resent_placement_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.resent_placement_revenue(read_ads(spark, folder), read_placements(spark, folder))
 
 
+def inflated_placements(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.inflated_placements(read_ads(spark, folder), read_placements(spark, folder))
+
+
+def site_placement_drops(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.site_placement_drops(read_placements(spark, folder))
+
+
+def site_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.site_revenue_change(read_ads(spark, folder), read_placements(spark, folder))
+
+
+def ad_revenue_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.ad_revenue_classes(read_ads(spark, folder), read_placements(spark, folder))
+
+
 def ad_live_periods(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.ad_live_periods(read_placements(spark, folder))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from adtally.plans import rankings
+from adtally.operators.cleaning import handle_missing
+from adtally.plans import monitoring, rankings
 from adtally.schemas import PLACEMENTS_DDL
 
 ADS = [("a", 0.1), ("a", None), ("b", 0.3)]
@@ -46,3 +47,46 @@ def test_empty_tables_give_empty_rankings(spark):
     assert rankings.site_revenue_share(ads, placements).count() == 0
     assert rankings.top_ads_per_site(ads, placements).count() == 0
     assert rankings.site_impression_percentiles(placements).count() == 0
+
+
+def test_a_site_that_falls_silent_is_listed_for_its_first_silent_day(spark):
+    days = [("a", "busy", f"2020-11-{day:02d}", 1) for day in range(1, 15)]
+    fading = [("a", "fading", f"2020-11-{day:02d}", 1) for day in range(1, 8) for _ in range(4)] + [("a", "fading", "2020-11-08", 1)] * 3
+    young = [("a", "young", "2020-11-01", 1), ("a", "young", "2020-11-07", 1)]
+    found = monitoring.site_placement_drops(spark.createDataFrame([*days, *fading, *young], PLACEMENTS_DDL)).orderBy("day").collect()
+    # Three of four is just a drop; the week before the 9th has 27 placements.
+    assert [(r.siteId, str(r.day), r.placements, r.usual_placements) for r in found] == [
+        ("fading", "2020-11-08", 3, 4.0),
+        ("fading", "2020-11-09", 0, 27 / 7),
+    ]
+
+
+def test_classes_are_judged_by_what_earlier_ads_earn(spark):
+    ads = spark.createDataFrame([("a", 80.0), ("b", 15.0), ("c", 2.5), ("d", 2.5), ("e", None)], "adId string, adPrice double")
+    placements = spark.createDataFrame([(ad, "s", None, 1) for ad in "edcba"], PLACEMENTS_DDL)
+    rows = monitoring.ad_revenue_classes(ads, placements).orderBy("position").collect()
+    assert [(r.adId, r.position, r.cumulative_share, r.revenue_class) for r in rows] == [
+        ("a", 1, 0.8, "A"),
+        ("b", 2, 0.95, "B"),
+        ("c", 3, 0.975, "C"),
+        ("d", 4, 1.0, "C"),
+    ]
+
+
+def test_best_ads_and_percentiles_by_hand(spark):
+    ads = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 0.5)], "adId string, adPrice double")
+    rows = [("a", "s", None, 4), ("b", "s", None, 2), ("c", "s", None, 100), ("d", "s", None, None), ("b", "t", None, 1)]
+    placements = spark.createDataFrame(rows, PLACEMENTS_DDL)
+    best = rankings.top_ads_per_site(ads, placements, top=3).orderBy("siteId", "position").collect()
+    assert [(r.siteId, r.position, r.adId, r.revenue) for r in best] == [("s", 1, "c", 50.0), ("s", 2, "a", 4.0), ("s", 3, "b", 4.0), ("t", 1, "b", 2.0)]
+    found = rankings.site_impression_percentiles(placements).orderBy("siteId").collect()
+    assert [tuple(r) for r in found] == [("s", 2, 100), ("t", 1, 1)]
+    high = monitoring.inflated_placements(ads, placements).collect()
+    assert [(r.adId, r.impressions, r.median_impressions, r.revenue) for r in high] == [("c", 100, 2, 50.0)]
+
+
+def test_missing_values(spark):
+    rows = [("a", "s", None, None), (None, "s", None, 1), ("", "s", None, 2)]
+    placements = spark.createDataFrame(rows, PLACEMENTS_DDL)
+    found = handle_missing(placements, ["adId", "siteId"], ["impressions"]).collect()
+    assert [(r.adId, r.impressions) for r in found] == [("a", 0), ("", 2)]
