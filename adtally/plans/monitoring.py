site_revenue_change: join pairs to prices with fewer columns

Symptom: site_revenue_change shuffles over three times what it reads; every pair of site and ad is shuffled twice, once to be summed and once to meet its price.
Evidence: On 0.09 GB of tables 324 MB are shuffled: 168 MB of partial sums, then 147 MB of pairs that carry two marks of the weeks beside the two sums. The largest task of the join holds 121 MB.
Fix: A week in which an ad had no placement on the site has a null sum, so the pairs carry no marks. The partial sums carry one mark in place of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1676 -> 1113 s, shuffle 3.15 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 104 -> 53 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 9559 -> 5229 s, shuffle 19.38 -> 19.72 GB, spill 6.01 -> 0.00 GB, read 5.00 -> 5.00 GB, longest task 109 -> 54 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1496 -> 1014 s, shuffle 3.03 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 90 -> 47 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -66,12 +66,14 @@ def site_revenue_change(
     # A generated column is computed once, and a placement outside both weeks generates none.
     dated = whole.select("siteId", "adId", "impressions", F.explode(F.array_compact(F.array(week))).alias("week"))
     shown = [F.when(F.col("week") == i, F.coalesce("impressions", F.lit(0).cast("long"))) for i in (1, 2)]
-    pairs = dated.groupBy("siteId", "adId").agg(
-        *(exact_sum(x, "impressions").alias(f"n{i}") for i, x in enumerate(shown, 1)),
-        *(F.bool_or(F.col("week") == i).alias(f"in{i}") for i in (1, 2)),
+    sums = dated.groupBy("siteId", "adId").agg(
+        *(exact_sum(x, "impressions").alias(f"n{i}") for i, x in enumerate(shown, 1)), F.bit_or("week").alias("weeks")
     )
+    # A week without a placement has null impressions, so the join moves no other mark of the weeks.
+    placed = [F.when(F.col("weeks").bitwiseAND(i) > 0, F.col(f"n{i}")).alias(f"n{i}") for i in (1, 2)]
+    pairs = sums.select("siteId", "adId", *placed)
     priced = pairs.join(ad_price_per_key(ads.select("adId", "adPrice")), "adId", "left")
-    earned = priced.select("siteId", "in1", "in2", *(_exact_revenue(F.col("adPrice"), F.col(f"n{i}")).alias(f"r{i}") for i in (1, 2)))
+    earned = priced.select("siteId", *(_exact_revenue(F.col("adPrice"), F.col(f"n{i}")).alias(f"r{i}") for i in (1, 2)))
 
     def total(value: Column, where: str = "true") -> Column:
         return F.coalesce(F.sum(F.when(F.expr(where), value)).cast("double"), F.lit(0.0))
@@ -79,9 +81,9 @@ def site_revenue_change(
     return earned.groupBy("siteId").agg(
         total(F.col("r1")).alias("revenue_1"),
         total(F.col("r2")).alias("revenue_2"),
-        total(F.col("r2"), "not in1").alias("from_new_ads"),
-        total(-F.col("r1"), "not in2").alias("from_gone_ads"),
-        total(F.col("r2") - F.col("r1"), "in1 and in2").alias("from_kept_ads"),
+        total(F.col("r2"), "r1 is null").alias("from_new_ads"),
+        total(-F.col("r1"), "r2 is null").alias("from_gone_ads"),
+        total(F.col("r2") - F.col("r1")).alias("from_kept_ads"),
     )
 
 

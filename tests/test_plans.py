@@ -57,3 +57,10 @@ def test_distinct_ad_sketches_merge_in_two_levels(spark, small_tables, capsys):
     plan = _plan(queries.approx_published_distinct_ads(spark, small_tables), capsys, "simple")
     assert "hll_sketch_agg" in plan and "hll_union_agg" in plan
     assert plan.count("Exchange") == 2
+
+
+def test_pairs_meet_prices_with_keys_and_two_sums_only(spark, small_tables):
+    node = queries.site_revenue_change(spark, small_tables)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert node.left().output().size() == 4

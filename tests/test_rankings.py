@@ -61,6 +61,20 @@ def test_a_site_that_falls_silent_is_listed_for_its_first_silent_day(spark):
     ]
 
 
+def test_ads_of_a_site_are_new_gone_or_kept_even_without_impressions(spark):
+    ads = spark.createDataFrame([("a", 2.0), ("a", 1.0), ("b", 3.0), ("c", 5.0), ("e", None)], "adId string, adPrice double")
+    first, second = "2020-11-01", "2020-11-14T23:59:59"
+    rows = [
+        ("a", "s", first, None), ("a", "s", second, 4), ("a", "s", second, 4),  # kept, although it had no impressions
+        ("b", "s", first, 10), ("c", "s", second, 1), ("d", "s", second, 7),  # gone, new, and new without a price
+        ("a", "s", "2020-10-31", 99), ("a", "s", "2020-11-15", 99),  # outside both weeks
+        ("e", "t", first, None), ("a", "u", "2020-11-15", 1),
+        (None, "s", first, 9), ("a", None, first, 9), ("a", "s", None, 9),
+    ]
+    found = monitoring.site_revenue_change(ads, spark.createDataFrame(rows, PLACEMENTS_DDL)).orderBy("siteId").collect()
+    assert [tuple(r) for r in found] == [("s", 30.0, 21.0, 5.0, -30.0, 16.0), ("t", 0.0, 0.0, 0.0, 0.0, 0.0)]
+
+
 def test_classes_are_judged_by_what_earlier_ads_earn(spark):
     ads = spark.createDataFrame([("a", 80.0), ("b", 15.0), ("c", 2.5), ("d", 2.5), ("e", None)], "adId string, adPrice double")
     placements = spark.createDataFrame([(ad, "s", None, 1) for ad in "edcba"], PLACEMENTS_DDL)
