@@ -61,10 +61,11 @@ def site_revenue_change(
     """
     day = utc_day(instant_or_fail(F.col("publishedDate")))
     whole = placements.where("siteId is not null and adId is not null and publishedDate is not null")
-    since = [F.date_diff(day, F.lit(start).cast("date")) for start in (first_week, second_week)]
+    # A generated column is computed once, however often the weeks refer to it.
+    days = whole.select("siteId", "adId", "impressions", F.explode(F.array(day)).alias("day"))
+    since = [F.date_diff("day", F.lit(start).cast("date")) for start in (first_week, second_week)]
     week = F.when(since[0].between(0, 6), 1).when(since[1].between(0, 6), 2)
-    # A generated column is computed once, and a placement outside both weeks generates none.
-    dated = whole.select("siteId", "adId", "impressions", F.explode(F.array_compact(F.array(week))).alias("week"))
+    dated = days.select("siteId", "adId", "impressions", week.alias("week")).where("week is not null")
     shown = [F.when(F.col("week") == i, F.coalesce("impressions", F.lit(0).cast("long"))) for i in (1, 2)]
     sums = dated.groupBy("siteId", "adId").agg(
         *(exact_sum(x, "impressions").alias(f"n{i}") for i, x in enumerate(shown, 1)), F.bit_or("week").alias("weeks")

@@ -64,3 +64,8 @@ def test_pairs_meet_prices_with_keys_and_two_sums_only(spark, small_tables):
     while node.nodeName() != "Join":
         node = node.children().apply(0)
     assert node.left().output().size() == 4
+
+
+def test_weekly_report_reads_each_date_once(spark, small_tables):
+    plan = queries.site_revenue_change(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(publishedDate") == 1
