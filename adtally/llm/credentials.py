op2_secret_scan: search most texts once for each kind of credential

Symptom: op2_secret_scan takes 521 CPU seconds a GB, though it keeps few rows and shuffles almost nothing.
Evidence: On 0.51 GB of documents, 265 of its task seconds go into one stage, which searches each text for six patterns. Every pattern ran twice, once for the matches and once for the text between, also where nothing matches. Three patterns tried up to five words at every place of a text.
Fix: A text is taken apart only if it has a match; for addresses, if it holds "://". Those three patterns first look at two letters, which changes no match. A text with a match can cost a part of one more search.
Effect: at 0.6 GB of input CPU 839 -> 353 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 68 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7174 -> 1793 s, shuffle 0.04 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.13 GB, longest task 162 -> 42 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 398 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -23,8 +23,11 @@ from adtally.llm.common import staged, text_or_empty
 
 SCOPE = 200
 
-ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-LOGIN = r"""(?i:user_?name|user|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}"""
+# The lookaheads name the first two letters of the words that follow. They change no match, but pass by
+# most places of a text faster than trying each word there.
+ASSIGN = r"""(?=[APSTapst][AEOPaeop])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+LOGIN = r"""(?=[ACLUaclu][CLOSclos])(?i:user_?name|user|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}"""
+ENDPOINT = r"(?=[AFHJMRafhjmr][DEMOTdemot])(?i:https?|ftp|jdbc:[a-z]+|mongodb|redis|amqp)://[^\x20\x09-\x0D\"'<>]{4,}"
 RANDOM = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}={0,2}"
 
 # Kind, pattern, role; base kinds are reported wherever they stand, weak ones need a partner.
@@ -34,7 +37,7 @@ KINDS = [
     ("access", r"AKIA[A-Z0-9]{16,}", "identifier"),
     ("hex", r"[0-9a-f]{24,}", "secret"),
     ("login", LOGIN, "identifier"),
-    ("endpoint", r"(?i:https?|ftp|jdbc:[a-z]+|mongodb|redis|amqp)://[^\x20\x09-\x0D\"'<>]{4,}", "endpoint"),
+    ("endpoint", ENDPOINT, "endpoint"),
     ("random", RANDOM, "secret"),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
@@ -43,7 +46,10 @@ PARTNERS = {"identifier": ["secret"], "endpoint": ["secret"], "secret": ["identi
 
 
 def _matches(text: Column, rank: int, pattern: str) -> Column:
-    """For each match: its kind, the characters before it since the last one, and its length."""
+    """For each match: its kind, the characters before it since the last one, and its length.
+
+    Null or empty for a text without a match. Most texts have none, and are searched only once.
+    """
     passes = F.lit(True)
     before = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
 
@@ -54,12 +60,14 @@ def _matches(text: Column, rank: int, pattern: str) -> Column:
     found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), described)
     # There is one part more than there are matches; the last pair is dropped below.
     pairs = F.arrays_zip(before.alias("gap"), found.alias("found"))
-    return F.transform(
+    matches = F.transform(
         F.filter(pairs, lambda pair: pair["found"].isNotNull()),
         lambda pair: F.struct(
             F.lit(rank).alias("kind"), pair["gap"].alias("gap"), pair["found"]["size"].alias("size"), pair["found"]["ok"].alias("ok")
         ),
     )
+    # Addresses are sought only in texts with this mark, which is found faster.
+    return F.when(text.contains("://") if pattern == ENDPOINT else text.rlike(pattern), matches)
 
 
 def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -71,7 +79,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     result. A weak candidate can lie inside a base span. An empty table gives an empty result.
     """
     text = text_or_empty(text_col)
-    every = F.flatten(F.array(*(_matches(text, i, pattern) for i, (_, pattern, _) in enumerate(KINDS))))
+    every = F.flatten(F.array_compact(F.array(*(_matches(text, i, pattern) for i, (_, pattern, _) in enumerate(KINDS)))))
     # Written once: numbers of rows and matches then stay the same for every later step.
     rows = staged(
         docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), every.alias("matches")),
